@@ -58,13 +58,13 @@ def prefix_positions(
     staged = df.withColumn(bucket, bucket_of(F.col(hash_col), bits))
     aggs = [F.count(F.lit(1)).alias("__n")]
     if weight_col:
-        aggs.append(F.sum(weight_col).alias("__w"))
+        aggs.append(F.sum(weight_col).alias("__wsum"))
     sizes = staged.groupBy(*groups, bucket).agg(*aggs)
     before = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     keep = [*groups, bucket, "__off"]
     if weight_col:
-        offsets = offsets.withColumn("__woff", F.coalesce(F.sum("__w").over(before), F.lit(0)))
+        offsets = offsets.withColumn("__woff", F.coalesce(F.sum("__wsum").over(before), F.lit(0)))
         keep.append("__woff")
     offsets = offsets.select(*keep)
     if not groups:

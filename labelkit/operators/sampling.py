@@ -68,9 +68,9 @@ def weighted_sample(items: DataFrame, id_col: str, weight_col: str, n: int, seed
               .withColumn("__h", seeded_hash(seed, F.lit("order"), F.col(id_col))))
     cum = prefix_positions(scaled, "__h", id_col, "__pos", weight_col="__w", cum_col="__hi")
     totals = F.broadcast(items.agg(F.count(F.lit(1)).alias("__n"))
-                         .crossJoin(scaled.agg(F.sum("__w").alias("__W")))
+                         .crossJoin(scaled.agg(F.sum("__w").alias("__total_w")))
                          .withColumn("__width", F.greatest(
-                             F.ceil(F.col("__W") / F.greatest(F.least(F.col("__n"), F.lit(n)), F.lit(1))),
+                             F.ceil(F.col("__total_w") / F.greatest(F.least(F.col("__n"), F.lit(n)), F.lit(1))),
                              F.lit(1)).cast("long")))
     intervals = (cum.crossJoin(totals)
                  .withColumn("__lo", F.col("__hi") - F.col("__w"))
@@ -78,7 +78,7 @@ def weighted_sample(items: DataFrame, id_col: str, weight_col: str, n: int, seed
                                                             F.floor((F.col("__hi") - 1) / F.col("__width")))))
                  .select(id_col, "__lo", "__hi", "__cell"))
     draws = (spark.range(n).withColumnRenamed("id", draw_col).crossJoin(totals)
-             .withColumn("__pt", seeded_below(seed, F.col("__W"), F.lit("draw"), F.col(draw_col)))
+             .withColumn("__pt", seeded_below(seed, F.col("__total_w"), F.lit("draw"), F.col(draw_col)))
              .withColumn("__cell", F.floor(F.col("__pt") / F.col("__width")))
              .select(draw_col, "__pt", "__cell"))
     matched = draws.join(intervals, "__cell").filter((F.col("__pt") >= F.col("__lo")) & (F.col("__pt") < F.col("__hi")))
