@@ -465,3 +465,37 @@ SELECT model_id, avg(top10) AS top10, avg(top1) AS top1, avg(class_loss + 0.01 *
        avg(class_loss) AS class_loss, avg(count_loss) AS count_loss
 FROM per_v GROUP BY model_id
 """
+
+
+THRESHOLD_MODEL = "sx50_f0"
+
+
+def _class_thresholds(ev: Evaluation, model: str):
+    from labelkit.operators.thresholds import per_class_thresholds as search
+    cells = (ev.cells("sigmoid").filter(F.col("model_id") == model)
+             .join(ev.ranked.select("label_code", "class_idx"), "label_code"))
+    classes = [r.class_idx for r in ev.ranking().select("class_idx").orderBy("class_idx").collect()]
+    return search(cells, ev.items, classes)
+
+
+def per_class_thresholds(spark: SparkSession, root: str, model: str = THRESHOLD_MODEL) -> DataFrame:
+    """One coordinate-ascent pass choosing a threshold per class, in class order, to raise mean F2."""
+    ev = Evaluation(spark, root)
+    th = _class_thresholds(ev, model)
+    table = spark.createDataFrame(sorted(th.items()), "class_idx int, threshold double")
+    return ev.ranked.select("class_idx", "label_code").join(table, "class_idx").select("class_idx", "label_code", "threshold")
+
+
+def per_class_threshold_hits(spark: SparkSession, root: str, model: str = THRESHOLD_MODEL) -> DataFrame:
+    """TP, FP, guarded ratio and positives when every class uses its own tuned threshold."""
+    ev = Evaluation(spark, root)
+    th = _class_thresholds(ev, model)
+    table = F.broadcast(spark.createDataFrame(sorted(th.items()), "class_idx int, threshold double"))
+    cells = (ev.cells("sigmoid").filter(F.col("model_id") == model)
+             .join(ev.ranked.select("label_code", "class_idx"), "label_code").join(table, "class_idx"))
+    on = sc.passes(F.col("probability"), F.col("threshold"))
+    hits = cells.agg(F.count_if(on & F.col("is_true")).alias("tp"), F.count_if(on & ~F.col("is_true")).alias("fp"))
+    positives = ev.items.agg(F.sum("n_true").cast("long").alias("positives"))
+    return hits.crossJoin(positives).select(
+        F.col("tp").cast("long").alias("tp"), F.col("fp").cast("long").alias("fp"),
+        F.bround(F.col("tp") / (F.col("fp") + 1), 3).alias("ratio"), "positives")
