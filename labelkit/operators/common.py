@@ -44,37 +44,40 @@ def prefix_positions(
     cum_col: str | None = None,
     group_cols: list[str] | None = None,
     bits: int = 12,
+    sums: dict[str, str] | None = None,
 ) -> DataFrame:
     """Dense position (0 ..) of each row ordered by (hash_col, tiebreak_col), optionally within groups.
 
     A plain ``row_number()`` over the whole table runs in one task. Here rows are cut into 2^bits
     contiguous hash ranges; a small per-range table gives each range its offset (a running sum over
     at most groups x 2^bits rows) and ``row_number()`` runs inside each range. A hot group is split
-    across its ranges as well. With ``weight_col`` the inclusive running sum of that (integer)
-    column is added as ``cum_col`` in the same order. The result does not depend on ``bits``.
+    across its ranges as well. ``sums`` maps integer columns to names for their inclusive running
+    sums in the same order (``weight_col``/``cum_col`` is the one-column form). The result does not
+    depend on ``bits``.
     """
+    sums = dict(sums or {})
+    if weight_col:
+        sums[weight_col] = cum_col or "cum"
     groups = list(group_cols or [])
     bucket = "__bucket"
     staged = df.withColumn(bucket, bucket_of(F.col(hash_col), bits))
     aggs = [F.count(F.lit(1)).alias("__n")]
-    if weight_col:
-        aggs.append(F.sum(weight_col).alias("__wsum"))
+    for i, col in enumerate(sums):
+        aggs.append(F.sum(col).alias(f"__s{i}"))
     sizes = staged.groupBy(*groups, bucket).agg(*aggs)
     before = Window.partitionBy(*groups).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     keep = [*groups, bucket, "__off"]
-    if weight_col:
-        offsets = offsets.withColumn("__woff", F.coalesce(F.sum("__wsum").over(before), F.lit(0)))
-        keep.append("__woff")
+    for i, _ in enumerate(sums):
+        offsets = offsets.withColumn(f"__o{i}", F.coalesce(F.sum(f"__s{i}").over(before), F.lit(0)))
+        keep.append(f"__o{i}")
     offsets = offsets.select(*keep)
     if not groups:
         offsets = F.broadcast(offsets)  # at most 2^bits rows
     joined = staged.join(offsets, [*groups, bucket])
     inner = Window.partitionBy(*groups, bucket).orderBy(hash_col, tiebreak_col)
     out = joined.withColumn(pos_col, (F.col("__off") + F.row_number().over(inner) - 1).cast("long"))
-    drop = [bucket, "__off"]
-    if weight_col:
-        running = inner.rowsBetween(Window.unboundedPreceding, 0)
-        out = out.withColumn(cum_col or "cum", (F.col("__woff") + F.sum(weight_col).over(running)).cast("long"))
-        drop.append("__woff")
-    return out.drop(*drop)
+    running = inner.rowsBetween(Window.unboundedPreceding, 0)
+    for i, (col, name) in enumerate(sums.items()):
+        out = out.withColumn(name, (F.col(f"__o{i}") + F.sum(col).over(running)).cast("long"))
+    return out.drop(bucket, "__off", *[f"__o{i}" for i in range(len(sums))])

@@ -177,3 +177,17 @@ WHERE 'file:/data/images/train/' || ImageID || '.png' NOT IN (SELECT path FROM i
 FILTERED_SHUFFLE_IDS_SQL = "WITH " + _STATS + """
 SELECT DISTINCT ImageID FROM positive WHERE LabelName IN (SELECT label_code FROM ranked WHERE class_idx < 500)
 """
+
+
+def balanced_sample(spark: SparkSession, root: str, top: int = TOP_CLASSES) -> DataFrame:
+    """Class-balanced sample by greedy shuffled passes (minimum 500, cap 800 labels per top class)."""
+    from labelkit.operators.balanced import balanced_sample as sample
+    c = Curated(spark, root)
+    sets = write_table(cur_label_sets(c), f"{run_folder(spark, 'balanced_sample')}/label_sets")
+    classes = c.ranking().filter(F.col("class_idx") < top).select("label_code", "class_idx")
+    return sample(spark.read.parquet(sets), classes, run_folder(spark, "balanced_sample"))
+
+
+def cur_label_sets(c: Curated) -> DataFrame:
+    from labelkit.operators.curation import build_label_sets
+    return build_label_sets(c.positives())
