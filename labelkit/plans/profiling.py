@@ -112,11 +112,20 @@ def minmax_sqrt_item_weights(spark: SparkSession, root: str, max_scale: float =
     return stats.crossJoin(F.broadcast(span)).select("ImageID", "rare_counts", weight.alias("weight"))
 
 
-def approx_images_per_class(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct images per class among confident, unblocked annotations (HLL++, 2 % error)."""
+# log2 of the HLL sketch size: relative standard error about 1.04 / sqrt(2^12) = 1.6 %; small classes
+# stay in the sketch's exact coupon mode.
+HLL_LG_K = 12
+
+
+def approx_images_per_class(spark: SparkSession, root: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Estimated distinct images per class among confident, unblocked annotations.
+
+    Each task builds a fixed-size HLL sketch per class, and sketches are merged by the shuffle, so
+    memory stays bounded whatever a class's size; small classes are counted exactly.
+    """
     c = Curated(spark, root)
     return c.positives().groupBy(F.col("LabelName").alias("label_code")).agg(
-        F.approx_count_distinct("ImageID", 0.02).cast("long").alias("images"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ImageID", lg_k)).cast("long").alias("images"))
 
 
 def approx_labels_per_item_quantiles(spark: SparkSession, root: str, qs=(0.5, 0.9, 0.99, 0.999)) -> DataFrame:
