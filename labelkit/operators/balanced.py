@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.functions.randomness import seeded_hash
-from labelkit.operators.common import prefix_positions
+from labelkit.operators.common import prefix_positions, values_table
 from labelkit.sources.sinks import write_table
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
@@ -85,12 +85,12 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
         h = seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID"))
         items = labelled_ids.withColumn("__h", h)
         entries = entries_all.join(items, "ImageID")
-        carried_df = spark.createDataFrame([(int(c), int(v)) for c, v in carried.items()] or [(-1, 0)],
-                                           "class_idx int, carried long")
+        carried_df = values_table(spark, [(int(c), int(v)) for c, v in carried.items()] or [(-1, 0)],
+                                  "class_idx int, carried long")
         # Only classes that can reach the cap within this pass can block an item.
         risky = [c for c, t in totals.items() if carried.get(c, 0) + t >= cap]
         if risky:
-            risky_df = F.broadcast(spark.createDataFrame([(c,) for c in risky], "class_idx int"))
+            risky_df = F.broadcast(values_table(spark, [(c,) for c in risky], "class_idx int"))
             risky_entries = entries.join(risky_df, "class_idx")
             contested = risky_entries.select("ImageID", "__h").distinct()
             decided = _decide_pass(spark, risky_entries, contested, carried_df, cap, f"{folder}/pass={p}/status")

@@ -81,3 +81,15 @@ def prefix_positions(
     for i, (col, name) in enumerate(sums.items()):
         out = out.withColumn(name, (F.col(f"__o{i}") + F.sum(col).over(running)).cast("long"))
     return out.drop(bucket, "__off", *[f"__o{i}" for i in range(len(sums))])
+
+
+def values_table(spark, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small constant table (grid values, stage names, ...) planned as a local relation.
+
+    Unlike ``createDataFrame`` on a Python list, this needs no Python-side RDD and no extra job.
+    """
+    from pyspark.sql.types import StructType
+
+    schema = StructType.fromDDL(ddl)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

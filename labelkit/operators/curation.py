@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.operators.common import BoundedLookup
+from labelkit.operators.common import BoundedLookup, values_table
 from labelkit.operators.vocabulary import Vocabulary, keep_classes, label_tokens
 
 # Valid annotation rows: 16 lower-case hex digits, codes like '/k/0x1y_z', confidence 0 or 1.
@@ -24,7 +24,7 @@ def drop_blocked(df: DataFrame, blocked: BoundedLookup, id_col: str = "ImageID")
 
 
 def blocked_lookup(blocked_images: DataFrame, id_col: str = "ImageID") -> BoundedLookup:
-    return BoundedLookup(blocked_images.select(id_col).distinct())
+    return BoundedLookup(blocked_images.select(id_col))
 
 
 def positive_annotations(annotations: DataFrame, vocab: Vocabulary, blocked: BoundedLookup,
@@ -117,8 +117,8 @@ def curation_funnel(annotations: DataFrame, vocab: Vocabulary, blocked: BoundedL
     images = (level.groupBy(id_col).agg(F.max("level").alias("level"))
               .groupBy("level").agg(F.count(F.lit(1)).alias("images")))
     spark = annotations.sparkSession
-    stages = spark.createDataFrame(
-        [(0, "all"), (1, "known_class"), (2, "confident"), (3, "not_blocked")], "stage_no int, stage string")
+    stages = values_table(spark, [(0, "all"), (1, "known_class"), (2, "confident"), (3, "not_blocked")],
+                          "stage_no int, stage string")
 
     def reached(table: DataFrame, col: str) -> DataFrame:
         return (stages.join(table, F.col("level") >= F.col("stage_no"), "left")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelkit.operators.common import values_table
 from labelkit.operators.scores import as_score_precision
 from labelkit.operators.vocabulary import label_tokens
 
@@ -93,7 +94,7 @@ def f2_curve(cells: DataFrame, items: DataFrame, models: DataFrame, grid: list[f
     deltas = (points.withColumn("d", F.when(F.col("j") == 0, here).otherwise(here - before))
               .groupBy("model_id", "j").agg(F.sum("d").alias("d")))
     spark = cells.sparkSession
-    grid_df = spark.createDataFrame([(j, float(t)) for j, t in enumerate(grid)], "j int, threshold double")
+    grid_df = values_table(spark, [(j, float(t)) for j, t in enumerate(grid)], "j int, threshold double")
     n_items = items.agg(F.count(F.lit(1)).alias("__n"))
     full = models.select("model_id").crossJoin(grid_df).join(deltas, ["model_id", "j"], "left")
     running = Window.partitionBy("model_id").orderBy("j").rowsBetween(Window.unboundedPreceding, 0)
@@ -132,7 +133,7 @@ def hit_counts(cells: DataFrame, items: DataFrame, models: DataFrame, grid: list
     per_k = staged.groupBy("model_id", "k").agg(F.count_if("is_true").alias("__tp"),
                                                F.count_if(~F.col("is_true")).alias("__fp"))
     spark = cells.sparkSession
-    grid_df = spark.createDataFrame([(j, float(t)) for j, t in enumerate(grid)], "j int, threshold double")
+    grid_df = values_table(spark, [(j, float(t)) for j, t in enumerate(grid)], "j int, threshold double")
     positives = items.agg(F.sum("n_true").cast("long").alias("positives"))
     frame = models.select("model_id").crossJoin(grid_df)
     counted = (frame.join(per_k, (frame.model_id == per_k.model_id) & (per_k.k > frame.j), "left")

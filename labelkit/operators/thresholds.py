@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelkit.operators.common import values_table
 from labelkit.operators.metrics import fbeta
 from labelkit.operators.scores import as_score_precision
 
@@ -41,8 +42,11 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
     cand = F.array(*[F.lit(float(t)).cast("float") for t in candidates])
     staged = (cells.select("id", "class_idx", as_score_precision(F.col("probability")).alias("pf"),
                            F.col("is_true").cast("int").alias("y"))
-              .withColumn("k", F.size(F.filter(cand, lambda c: c < F.col("pf")))).cache())
-    items = items.select("id", "n_true").cache()
+              .withColumn("k", F.size(F.filter(cand, lambda c: c < F.col("pf"))))
+              .repartition("id").cache())
+    # Cells and items share one hash partitioning by item, so each round's per-item state, its join
+    # with the items and the block's cells are computed without a shuffle.
+    items = items.select("id", "n_true").repartition("id").cache()
     th = {int(c): float(start) for c in classes}
     order = [int(c) for c in classes]
     pos = 0
@@ -102,12 +106,12 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
 def _first_conflict(staged: DataFrame, th_df: DataFrame, decided: dict, chunk: list[int]):
     """The first block class listed by an item that an earlier block decision flips, or None."""
     spark = staged.sparkSession
-    new = F.broadcast(spark.createDataFrame(list(decided.items()), "class_idx int, new_th double"))
+    new = F.broadcast(values_table(spark, list(decided.items()), "class_idx int, new_th double"))
     block_cells = staged.filter(F.col("class_idx").isin(chunk)).join(th_df, "class_idx")
     flips = (block_cells.join(new, "class_idx")
              .filter((F.col("pf") > F.col("th").cast("float")) != (F.col("pf") > F.col("new_th").cast("float")))
              .groupBy("id").agg(F.min("class_idx").alias("__first_flip")))
-    position = F.broadcast(spark.createDataFrame([(c, i) for i, c in enumerate(chunk)], "class_idx int, __p int"))
+    position = F.broadcast(values_table(spark, [(c, i) for i, c in enumerate(chunk)], "class_idx int, __p int"))
     flip_pos = flips.join(position.withColumnRenamed("class_idx", "__first_flip").withColumnRenamed("__p", "__fp"),
                           "__first_flip")
     conflicts = (block_cells.join(position, "class_idx").join(flip_pos, "id")

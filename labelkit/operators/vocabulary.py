@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelkit.functions.labels import parse_labels
-from labelkit.operators.common import BROADCAST_ROW_LIMIT, BoundedLookup
+from labelkit.operators.common import BROADCAST_ROW_LIMIT, BoundedLookup, values_table
 
 
 class Vocabulary(BoundedLookup):
@@ -95,7 +95,7 @@ def class_lookup_counts(ranking: DataFrame, requested: DataFrame, code_col: str
 def label_coverage(ranking: DataFrame, sizes=(100, 200, 500, 1000, 2000)) -> DataFrame:
     """Share of all ranked annotation rows held by the n most frequent classes, for each n."""
     spark = ranking.sparkSession
-    ns = spark.createDataFrame([(int(n),) for n in sizes], "n int")
+    ns = values_table(spark, [(int(n),) for n in sizes], "n int")
     total = ranking.agg(F.sum("counts").alias("__total"))
     held = (ns.join(ranking, F.col("class_idx") < F.col("n"), "left")
             .groupBy("n").agg(F.coalesce(F.sum("counts"), F.lit(0)).alias("__held")))
@@ -108,7 +108,7 @@ def vocabulary_overlap(ranking: DataFrame, tuning: DataFrame, sizes=(100, 200, 5
     spark = ranking.sparkSession
     present = label_tokens(tuning, labels_col, id_col).select(F.col("token").alias("label_code")).distinct()
     hit = ranking.join(present, "label_code", "left_semi").select("class_idx")
-    ns = spark.createDataFrame([(int(n),) for n in sizes], "n int")
+    ns = values_table(spark, [(int(n),) for n in sizes], "n int")
     return (ns.join(hit, F.col("class_idx") < F.col("n"), "left")
             .groupBy("n").agg(F.count("class_idx").alias("overlap")))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from labelkit.functions.activations import bce_with_logits, sigmoid
 from labelkit.functions.weights import inverse_frequency_weight
 from labelkit.operators import metrics as met
+from labelkit.operators.common import values_table
 from labelkit.operators import scores as sc
 from labelkit.operators.vocabulary import label_tokens
 from labelkit.plans.curation import Curated
@@ -76,7 +77,7 @@ def top_k_accuracy(spark: SparkSession, root: str, ks=(1, 10)) -> DataFrame:
     rows = sc.indexed_rows(ev.tuning_rows(0), ev.ranked)
     joined = rows.join(target.withColumnRenamed("id", "image_id"), "image_id")
     ranked = joined.select("model_id", sc.target_rank(F.col("cells"), F.col("target")).alias("rank"))
-    k_df = spark.createDataFrame([(int(k),) for k in ks], "k int")
+    k_df = values_table(spark, [(int(k),) for k in ks], "k int")
     return (ranked.crossJoin(k_df).groupBy("model_id", "k")
             .agg(F.count_if(F.col("rank") <= F.col("k")).cast("long").alias("hits"),
                  F.count(F.lit(1)).cast("long").alias("items")))
@@ -108,7 +109,7 @@ def select_best_model(spark: SparkSession, root: str, order: list[str] = EVALUAT
     """Mark evaluations that strictly beat every earlier one, and the last of them as the winner."""
     ev = Evaluation(spark, root)
     tuned = met.best_threshold(ev.curve(met.SEARCH_GRID, activation="softmax"))
-    seq = spark.createDataFrame([(m, i) for i, m in enumerate(order)], "model_id string, seq int")
+    seq = values_table(spark, [(m, i) for i, m in enumerate(order)], "model_id string, seq int")
     scored = seq.join(tuned.select("model_id", F.col("f2").alias("score")), "model_id", "left")
     earlier = F.max(F.round("score", 9)).over(Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1))
     marked = scored.withColumn("improved", F.round("score", 9) > F.coalesce(earlier, F.lit(0.0)))
@@ -198,7 +199,7 @@ def single_label_validation_report(spark: SparkSession, root: str, val_indices=(
     """Top-10, top-1 and three losses per model, each the mean over the target indices 0 and 2."""
     ev = Evaluation(spark, root)
     known = met.known_tokens(ev.tuning, ev.ranked)
-    v_df = spark.createDataFrame([(int(v),) for v in val_indices], "val_index int")
+    v_df = values_table(spark, [(int(v),) for v in val_indices], "val_index int")
     targets = (known.crossJoin(v_df)
                .withColumn("__t", F.element_at("known", (F.pmod(F.col("val_index"), F.size("known")) + 1).cast("int")))
                .select("id", "val_index", F.col("__t.label_code").alias("target"),
@@ -230,7 +231,7 @@ def cyclic_single_labels(spark: SparkSession, root: str, val_indices=(0, 2)) ->
     """For each val index, the known label at that index modulo the known-label count."""
     ev = Evaluation(spark, root)
     known = met.known_tokens(ev.tuning, ev.ranked)
-    v_df = spark.createDataFrame([(int(v),) for v in val_indices], "val_index int")
+    v_df = values_table(spark, [(int(v),) for v in val_indices], "val_index int")
     picked = known.crossJoin(v_df).withColumn(
         "__t", F.element_at("known", (F.pmod(F.col("val_index"), F.size("known")) + 1).cast("int")))
     return picked.select("id", "val_index", F.col("__t.label_code").alias("label_code"),
