@@ -117,7 +117,8 @@ def annotation_ingest_validation(spark: SparkSession, root: str) -> DataFrame:
     valid = cur.valid_annotations(ann)
     (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("delivery_no").parquet(f"{folder}/valid"))
-    return valid.select("ImageID", "Source", "LabelName", "Confidence", "labeled_at", "delivery_no")
+    stored = spark.read.schema(ann.schema).parquet(f"{folder}/valid")
+    return stored.select("ImageID", "Source", "LabelName", "Confidence", "labeled_at", "delivery_no")
 
 
 def delivery_quality_report(spark: SparkSession, root: str) -> DataFrame:

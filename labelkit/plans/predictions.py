@@ -11,7 +11,7 @@ from labelkit.operators import scores as sc
 from labelkit.operators.vocabulary import label_tokens
 from labelkit.plans.evaluation import _BEST, _SEARCH, Evaluation, _curve_sql
 from labelkit.session import run_folder
-from labelkit.sources.sinks import ScoreStore, submission_rows, write_submission, write_table
+from labelkit.sources.sinks import ScoreStore, read_submission, submission_rows, write_submission, write_table
 from labelkit.sources.tables import DataSet, read_csv
 from labelkit.sources import schemas
 
@@ -76,8 +76,7 @@ def predict_submission(spark: SparkSession, root: str, model: str = PREDICT_MODE
     keep = sc.passes(F.col("probability"), F.col("threshold"))
     decoded = sc.decode_labels(averaged.crossJoin(F.broadcast(tuned.select("threshold"))), ev.ranked, keep, ["image_id"])
     out = submission_rows(checked, decoded)
-    write_submission(out, f"{folder}/submission")
-    return out
+    return read_submission(spark, write_submission(out, f"{folder}/submission"))
 
 
 def ensemble_submission(spark: SparkSession, root: str, models: list[str] = ENSEMBLE_MODELS,
@@ -93,8 +92,7 @@ def ensemble_submission(spark: SparkSession, root: str, models: list[str] = ENSE
     mean = sc.ensemble_mean(per_model, models)
     decoded = sc.decode_labels(mean, ev.ranked, sc.passes(F.col("probability"), threshold), ["image_id"])
     out = submission_rows(checked, decoded)
-    write_submission(out, f"{run_folder(spark, 'ensemble_submission')}/submission")
-    return out
+    return read_submission(spark, write_submission(out, f"{run_folder(spark, 'ensemble_submission')}/submission"))
 
 
 def top_three_predictions(spark: SparkSession, root: str, model: str = PREDICT_MODEL, k: int = 3) -> DataFrame:
@@ -123,8 +121,7 @@ def popularity_baseline_submission(spark: SparkSession, root: str, top_n: int =
         F.col("id").alias("image_id"), F.col("labels").alias("__known"))
     out = (ds.sample_submission.select("image_id").join(known, "image_id", "left").crossJoin(F.broadcast(popular))
            .select("image_id", F.coalesce(F.col("__known"), F.col("__popular")).alias("labels")))
-    write_submission(out, f"{run_folder(spark, 'popularity_baseline')}/submission")
-    return out
+    return read_submission(spark, write_submission(out, f"{run_folder(spark, 'popularity_baseline')}/submission"))
 
 
 def merge_predictions(first: DataFrame, second: DataFrame, id_col: str = "image_id", distinct: bool = False) -> DataFrame:
@@ -151,14 +148,21 @@ def merge_shard_predictions(spark: SparkSession, root: str, model: str = PREDICT
 
 
 def file_positions(df: DataFrame, pos_col: str = "pos") -> DataFrame:
-    """Row positions of a table read from files, in file-name then in-file order (0 ..)."""
-    keyed = df.withColumn("__file", F.input_file_name()).withColumn("__row", F.monotonically_increasing_id())
-    w = Window.orderBy("__file")
-    files = keyed.groupBy("__file").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = files.withColumn("__off", F.coalesce(F.sum("__n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    inner = Window.partitionBy("__file").orderBy("__row")
-    return (keyed.join(F.broadcast(offsets.select("__file", "__off")), "__file")
-            .withColumn(pos_col, F.col("__off") + F.row_number().over(inner) - 1).drop("__file", "__row", "__off"))
+    """Row positions of a table read from files, in file-name then in-file order (0 ..).
+
+    Rows are numbered inside each (file, input split) - the split is the upper bits of
+    ``monotonically_increasing_id`` - and a small table of split sizes gives each split its offset,
+    so no window holds more than one input split.
+    """
+    keyed = (df.withColumn("__file", F.input_file_name()).withColumn("__row", F.monotonically_increasing_id())
+             .withColumn("__split", F.shiftright("__row", 33)))
+    sizes = keyed.groupBy("__file", "__split").agg(F.count(F.lit(1)).alias("__n"), F.min("__row").alias("__first"))
+    before = Window.orderBy("__file", "__first").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(before), F.lit(0))).select("__file", "__split", "__off")
+    inner = Window.partitionBy("__file", "__split").orderBy("__row")
+    return (keyed.join(F.broadcast(offsets), ["__file", "__split"])
+            .withColumn(pos_col, F.col("__off") + F.row_number().over(inner) - 1)
+            .drop("__file", "__row", "__split", "__off"))
 
 
 def concat_by_position(first: DataFrame, second: DataFrame, pos_col: str = "pos") -> DataFrame:

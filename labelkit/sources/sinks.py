@@ -18,8 +18,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str]) -> str:
-    """Write a headed CSV with a fixed column order; empty strings stay empty fields."""
+    """Write a headed CSV with a fixed column order; empty strings stay empty fields and values keep
+    their leading and trailing blanks (the CSV writer trims them by default)."""
     (df.select(*columns).write.mode("overwrite").option("header", True).option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
     return path
 
@@ -47,6 +49,15 @@ def write_submission(rows: DataFrame, path: str) -> str:
     return write_csv(rows, path, ["image_id", "labels"])
 
 
+def read_submission(spark: SparkSession, path: str) -> DataFrame:
+    """Read a written submission back; empty fields become ''."""
+    from labelkit.sources.schemas import SUBMISSION_CSV
+
+    # Label strings may hold quoted line breaks; each written part file is read by one task.
+    df = spark.read.schema(SUBMISSION_CSV).option("header", True).option("multiLine", True).csv(path)
+    return df.select("image_id", F.coalesce(F.col("labels"), F.lit("")).alias("labels"))
+
+
 class ScoreStore:
     """Per-model score tables under one folder, partitioned by ``model_id``.
 

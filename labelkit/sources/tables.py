@@ -33,7 +33,8 @@ class DataSet:
 
 def read_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read a CSV file with a fixed schema (never inferred). Empty fields come back as null."""
-    return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
+    return (spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
+            .option("multiLine", True).csv(path))
 
 
 def read_label_sets(spark: SparkSession, path: str) -> DataFrame:

@@ -48,3 +48,11 @@ def test_concat_by_position(spark):
     b = spark.createDataFrame([(0, "q", "b c"), (1, "r", "d")], "pos long, image_id string, labels string")
     got = {r.image_id: r.labels for r in pr.concat_by_position(a, b).collect()}
     assert got == {"x": "a b c", "y": "d", "z": ""}
+
+
+def test_submission_strings_survive_the_file(spark, scratch):
+    from labelkit.sources.sinks import read_submission
+    # made-up label strings with edge blanks, a tab and a line break
+    rows = spark.createDataFrame([("a", "  x y "), ("b", "x\ty"), ("c", "x\ny"), ("d", "")], "image_id string, labels string")
+    back = {r.image_id: r.labels for r in read_submission(spark, write_submission(rows, f"{scratch}/s")).collect()}
+    assert back == {"a": "  x y ", "b": "x\ty", "c": "x\ny", "d": ""}
