@@ -46,6 +46,12 @@ class Curated:
     def curated_ids(self) -> DataFrame:
         return self.positives().select("ImageID").distinct()
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under a fresh run folder and read it back, so later plans scan it once
+        instead of recomputing it for every branch that uses it."""
+        spark = self.ds.spark
+        return spark.read.parquet(write_table(df, f"{run_folder(spark, name)}/table"))
+
 
 def trainable_class_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Rows per trainable class over all annotation rows, ranked: ``label_code, counts, class_idx``."""

@@ -20,7 +20,7 @@ VALIDATION_ITEMS = 4000
 
 
 def _split_statistics(c: Curated) -> DataFrame:
-    return smp.train_val_split(c.shuffled_statistics())
+    return c.stored(smp.train_val_split(c.shuffled_statistics()), "split_statistics")
 
 
 def train_val_split(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,8 @@ def train_val_split(spark: SparkSession, root: str) -> DataFrame:
 
 def weighted_sample(spark: SparkSession, root: str, n: int = smp.EPOCH_DRAWS, seed: int = SEED) -> DataFrame:
     """n draws with replacement, probability proportional to the rarest-class inverse-frequency weight."""
-    stats = Curated(spark, root).item_statistics()
+    c = Curated(spark, root)
+    stats = c.stored(c.item_statistics(), "item_statistics")
     weighted = stats.withColumn("weight", inverse_frequency_weight(F.col("rare_counts")))
     return smp.weighted_sample(weighted, "ImageID", "weight", n, seed)
 
@@ -44,7 +45,8 @@ def _epoch_draws(items: DataFrame, epoch: int, seed: int, n: int) -> tuple[DataF
 def rarity_resample(spark: SparkSession, root: str, epoch: int = 0, seed: int = SEED,
                     n: int = smp.EPOCH_DRAWS) -> DataFrame:
     """One epoch's draws; a seeded coin per (seed, epoch) picks rarest or average class count as basis."""
-    draws, basis = _epoch_draws(Curated(spark, root).item_statistics(), epoch, seed, n)
+    c = Curated(spark, root)
+    draws, basis = _epoch_draws(c.stored(c.item_statistics(), "item_statistics"), epoch, seed, n)
     return draws.withColumn("basis", F.lit(basis))
 
 
@@ -136,7 +138,7 @@ def single_label_epoch_manifest(spark: SparkSession, root: str, epoch: int = 0,
 def sample_class_histogram(spark: SparkSession, root: str, n: int = smp.EPOCH_DRAWS, seed: int = SEED) -> DataFrame:
     """Labels per class over one weighted epoch sample, to check how far resampling flattens the tail."""
     c = Curated(spark, root)
-    stats = c.item_statistics()
+    stats = c.stored(c.item_statistics(), "item_statistics")
     weighted = stats.withColumn("weight", inverse_frequency_weight(F.col("rare_counts")))
     draws = smp.weighted_sample(weighted, "ImageID", "weight", n, seed)
     return smp.sample_histogram(draws, stats, "ImageID")
