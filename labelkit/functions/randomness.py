@@ -23,3 +23,15 @@ def seeded_uniform(seed: int, *keys: Column) -> Column:
 def seeded_below(seed: int, bound: Column, *keys: Column) -> Column:
     """A uniform integer in [0, bound) determined by (seed, keys); bound is a positive long."""
     return F.pmod(seeded_hash(seed, *keys), bound)
+
+
+def pick_random_entry(values: Column, seed: int, *keys: Column) -> Column:
+    """One entry of an array, each position equally likely, chosen by hash(seed, keys); null if empty."""
+    u = seeded_uniform(seed, *keys)
+    return F.try_element_at(values, (F.floor(u * F.size(values)) + 1).cast("int"))
+
+
+def pick_cyclic_entry(values: Column, index: Column) -> Column:
+    """The entry at ``index`` modulo the array length (positions from 0); null if empty."""
+    n = F.size(values)
+    return F.when(n > 0, F.try_element_at(values, (F.pmod(index, F.greatest(n, F.lit(1))) + 1).cast("int")))

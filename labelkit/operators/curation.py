@@ -163,3 +163,16 @@ def delivery_quality(annotations: DataFrame, vocab: Vocabulary, delivery_col: st
     return per_delivery.join(distinct_rows, delivery_col).select(
         delivery_col, "rows", (F.col("rows") - F.col("__distinct")).alias("repeats"),
         "unknown_label", "null_confidence", "invalid")
+
+
+def filter_max_labels(stats: DataFrame, max_labels: int, count_col: str = "obj_num") -> DataFrame:
+    """Items with at most ``max_labels`` label entries (10 for multi-label training, 3 for single-label)."""
+    return stats.filter(F.col(count_col) <= max_labels)
+
+
+def filter_has_class(label_sets: DataFrame, classes: DataFrame, vocab: Vocabulary, id_col: str = "ImageID",
+                     labels_col: str = "labels") -> DataFrame:
+    """Items with at least one label among ``classes`` (a class table with ``label_code``)."""
+    hits = (label_sets.select(id_col, F.explode(labels_col).alias("label_code"))
+            .join(vocab.hint(classes.select("label_code")), "label_code", "left_semi").select(id_col).distinct())
+    return label_sets.join(hits, id_col, "left_semi")

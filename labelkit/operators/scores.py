@@ -128,3 +128,18 @@ def top_k_cells(cells: Column, k: int) -> Column:
                                                   F.coalesce(c["class_idx"], big).alias("idx"),
                                                   c["label_code"].alias("label_code"), c["logit"].alias("logit")))
     return F.slice(F.array_sort(keyed), 1, k)
+
+
+def multi_hot(target_idx: Column, num_classes: int) -> Column:
+    """Dense 0/1 vector of length ``num_classes`` from sparse class indices (only when a consumer
+    needs the dense form; keep ``target_idx`` otherwise)."""
+    return F.transform(F.sequence(F.lit(0), F.lit(num_classes - 1)),
+                       lambda i: F.when(F.array_contains(target_idx, i), F.lit(1.0)).otherwise(F.lit(0.0)))
+
+
+def override_known(predictions: DataFrame, known: DataFrame, id_col: str = "image_id",
+                   labels_col: str = "labels") -> DataFrame:
+    """Replace a prediction by the known labels where a non-null known value exists; adds no rows."""
+    k = known.select(F.col(id_col), F.col(labels_col).alias("__known"))
+    return (predictions.join(k, id_col, "left")
+            .select(id_col, F.coalesce(F.col("__known"), F.col(labels_col)).alias(labels_col)))

@@ -116,3 +116,16 @@ def vocabulary_overlap(ranking: DataFrame, tuning: DataFrame, sizes=(100, 200, 5
 def describe_classes(df: DataFrame, descriptions: DataFrame, code_col: str = "label_code") -> DataFrame:
     """Attach display names, keeping rows without a description."""
     return df.join(descriptions.select(code_col, "display_name"), code_col, "left")
+
+
+def index_labels(label_sets: DataFrame, ranking: DataFrame, id_col: str = "ImageID",
+                 labels_col: str = "labels") -> DataFrame:
+    """Add ``label_idx`` (class index of every known entry, entry order, repeats kept, unknown
+    codes dropped) and ``target_idx`` (its distinct values, ascending). ``ranking`` is pre-hinted."""
+    ranked = ranking.select(F.col("label_code").alias("__code"), "class_idx")
+    entries = label_sets.select(id_col, F.posexplode(labels_col).alias("__p", "__code")).join(ranked, "__code")
+    per_item = entries.groupBy(id_col).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("__p", "class_idx"))), lambda s: s["class_idx"]).alias("label_idx"))
+    return (label_sets.join(per_item, id_col, "left")
+            .withColumn("label_idx", F.coalesce("label_idx", F.array().cast("array<int>")))
+            .withColumn("target_idx", F.array_sort(F.array_distinct("label_idx"))))

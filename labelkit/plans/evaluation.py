@@ -145,14 +145,19 @@ def weighted_cross_entropy(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("items"))
 
 
-def softmax_focal_loss(spark: SparkSession, root: str, gamma: float = 2.0) -> DataFrame:
-    """Softmax focal loss -(1 - p)^gamma ln p of the target class, and plain cross-entropy."""
+def softmax_focal_loss(spark: SparkSession, root: str, gamma: float = 2.0, alpha: float | None = None) -> DataFrame:
+    """Softmax focal loss -alpha_t (1 - p)^gamma ln p of the target class, and plain cross-entropy.
+
+    Without ``alpha`` every class weighs 1; a scalar alpha weighs class index 0 by alpha and every
+    other class by 1 - alpha.
+    """
     ev = Evaluation(spark, root)
     items = _single_label_items(ev, met.single_target(ev.tuning, ev.ranked))
     scored = (items.withColumn("__x", _target_logit(F.col("cells"), F.col("target")))
               .filter(F.col("__x").isNotNull()).withColumn("nll", F.col("__lse") - F.col("__x")))
     p = F.exp(-F.col("nll"))
-    return scored.groupBy("model_id").agg(F.avg(F.pow(1 - p, gamma) * F.col("nll")).alias("loss"),
+    at = F.lit(1.0) if alpha is None else F.when(F.col("target_idx") == 0, F.lit(alpha)).otherwise(F.lit(1 - alpha))
+    return scored.groupBy("model_id").agg(F.avg(at * F.pow(1 - p, gamma) * F.col("nll")).alias("loss"),
                                           F.avg("nll").alias("ce"))
 
 

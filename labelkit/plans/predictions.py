@@ -118,9 +118,10 @@ def popularity_baseline_submission(spark: SparkSession, root: str, top_n: int =
     ordered = F.array_sort(F.collect_list(F.struct("n", "token")), before)
     popular = top.agg(F.array_join(F.transform(ordered, lambda s: s["token"]), " ").alias("__popular"))
     known = tuning.filter(F.col("labels").isNotNull() & (F.col("labels") != "")).select(
-        F.col("id").alias("image_id"), F.col("labels").alias("__known"))
-    out = (ds.sample_submission.select("image_id").join(known, "image_id", "left").crossJoin(F.broadcast(popular))
-           .select("image_id", F.coalesce(F.col("__known"), F.col("__popular")).alias("labels")))
+        F.col("id").alias("image_id"), "labels")
+    baseline = (ds.sample_submission.select("image_id").crossJoin(F.broadcast(popular))
+                .select("image_id", F.col("__popular").alias("labels")))
+    out = sc.override_known(baseline, known)
     return read_submission(spark, write_submission(out, f"{run_folder(spark, 'popularity_baseline')}/submission"))
 
 

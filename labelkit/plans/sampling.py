@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelkit.functions.randomness import seeded_uniform
+from labelkit.functions.randomness import pick_random_entry
 from labelkit.functions.weights import inverse_frequency_weight
 from labelkit.operators import sampling as smp
+from labelkit.operators import vocabulary as voc
+from labelkit.operators.curation import filter_has_class, filter_max_labels
 from labelkit.plans.curation import Curated
 from labelkit.session import run_folder
 from labelkit.sources.sinks import write_table
@@ -50,14 +52,11 @@ def rarity_resample(spark: SparkSession, root: str, epoch: int = 0, seed: int =
     return draws.withColumn("basis", F.lit(basis))
 
 
-def _top_classes(c: Curated, top: int) -> DataFrame:
-    return c.vocab.hint(c.ranking().filter(F.col("class_idx") < top).select(F.col("label_code").alias("LabelName")))
-
-
 def filtered_shuffle(spark: SparkSession, root: str, top: int = TOP_CLASSES, seed: int = SEED) -> DataFrame:
     """Every curated image with a positive label among the top classes, once, in seeded shuffled order."""
     c = Curated(spark, root)
-    items = c.positives().join(_top_classes(c, top), "LabelName", "left_semi").select("ImageID").distinct()
+    top_classes = c.ranking().filter(F.col("class_idx") < top)
+    items = filter_has_class(cur_label_sets(c), top_classes, c.vocab).select("ImageID")
     return smp.seeded_shuffle(items, "ImageID", seed).select("ImageID", "pos")
 
 
@@ -73,13 +72,7 @@ def stratified_split(spark: SparkSession, root: str, seed: int = SEED) -> DataFr
 
 def _ranked_targets(c: Curated, stats: DataFrame) -> DataFrame:
     """Add ``label_idx`` (class index of every entry, code order) and ``target_idx`` (distinct, ascending)."""
-    ranked = c.vocab.hint(c.ranking().select(F.col("label_code").alias("__code"), "class_idx"))
-    entries = stats.select("ImageID", F.posexplode("labels").alias("__p", "__code")).join(ranked, "__code")
-    per_item = entries.groupBy("ImageID").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("__p", "class_idx"))), lambda s: s["class_idx"]).alias("label_idx"))
-    return (stats.join(per_item, "ImageID", "left")
-            .withColumn("label_idx", F.coalesce("label_idx", F.array().cast("array<int>")))
-            .withColumn("target_idx", F.array_sort(F.array_distinct("label_idx"))))
+    return voc.index_labels(stats, c.vocab.hint(c.ranking()))
 
 
 def multi_hot_targets(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +100,7 @@ def train_epoch_manifest(spark: SparkSession, root: str, epoch: int = 0, seed: i
     Written partitioned by epoch (dynamic overwrite, so rewriting an epoch replaces it).
     """
     c = Curated(spark, root)
-    train = _split_statistics(c).filter((F.col("split") == "train") & (F.col("obj_num") <= max_labels))
+    train = filter_max_labels(_split_statistics(c).filter(F.col("split") == "train"), max_labels)
     draws, _ = _epoch_draws(train, epoch, seed, n)
     batches = smp.cut_batches(draws, n)
     targets = _ranked_targets(c, train.select("ImageID", "labels")).select("ImageID", "target_idx")
@@ -124,14 +117,14 @@ def single_label_epoch_manifest(spark: SparkSession, root: str, epoch: int = 0,
     """One single-label epoch: weighted draws of train images with at most 3 labels, each carrying one
     uniformly chosen positive entry (repeats count as entries)."""
     c = Curated(spark, root)
-    train = _split_statistics(c).filter((F.col("split") == "train") & (F.col("obj_num") <= max_labels))
+    train = filter_max_labels(_split_statistics(c).filter(F.col("split") == "train"), max_labels)
     targets = _ranked_targets(c, train.select("ImageID", "labels")).filter(F.size("label_idx") > 0)
     eligible = train.join(targets.select("ImageID"), "ImageID", "left_semi")
     draws, _ = _epoch_draws(eligible, epoch, seed, n)
     batches = smp.cut_batches(draws, n)
-    pick = (F.floor(seeded_uniform(seed, F.lit("label"), F.lit(epoch), F.col("draw_id")) * F.size("label_idx")) + 1).cast("int")
+    pick = pick_random_entry(F.col("label_idx"), seed, F.lit("label"), F.lit(epoch), F.col("draw_id"))
     return (batches.join(targets.select("ImageID", "label_idx"), "ImageID")
-            .select("batch_id", "slot", "ImageID", F.element_at("label_idx", pick).alias("label_idx"),
+            .select("batch_id", "slot", "ImageID", pick.alias("label_idx"),
                     F.size("label_idx").alias("label_count")))
 
 

@@ -49,3 +49,13 @@ def test_golden_f2_case_a(spark):
 def test_golden_f2_case_b_and_empty(spark):
     assert _mean_f2(spark, [(0, [0, 1, 2, 3, 4, 8, 9, 10, 11, 14, 15], [2, 8, 10, 12, 15])]) == pytest.approx(0.645161, abs=1e-6)
     assert _mean_f2(spark, [(0, [], []), (1, [1], [1])]) == pytest.approx(0.5, abs=1e-6)
+
+
+def test_entry_picks_and_multi_hot(spark):
+    from labelkit.functions.randomness import pick_cyclic_entry, pick_random_entry
+    from labelkit.operators.scores import multi_hot
+    df = spark.createDataFrame([(["a", "b", "c"], [0, 2]), ([], [])], "v array<string>, t array<int>")
+    out = df.select(pick_cyclic_entry(F.col("v"), F.lit(4)).alias("c"), pick_random_entry(F.col("v"), 1, F.lit(1)).alias("r"),
+                    multi_hot(F.col("t"), 3).alias("m")).collect()
+    assert out[0].c == "b" and out[0].r in ("a", "b", "c") and out[0].m == [1.0, 0.0, 1.0]
+    assert out[1].c is None and out[1].r is None and out[1].m == [0.0, 0.0, 0.0]
