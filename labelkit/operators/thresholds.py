@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.operators.common import values_table
 from labelkit.operators.metrics import fbeta
 from labelkit.operators.scores import as_score_precision
 
@@ -34,6 +33,10 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
                          rounds: list | None = None) -> dict[int, float]:
     """Thresholds per class (dict class_idx -> threshold).
 
+    Decisions of a block are taken in class order on the driver and kept up to the first class that
+    shares an item with an earlier decision of the block which flips that item's cell; all block
+    classes start at ``start``, so a flip is known from the cell's candidate index alone.
+
     ``cells``: ``id, class_idx, probability, is_true`` (listed classes of evaluated items);
     ``items``: ``id, n_true`` for every evaluated item. Classes are visited in the order given.
     """
@@ -78,9 +81,21 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
         else:
             base = float(base_sum.collect()[0]["s"] or 0.0) / n_items
         gain_of = {int(r["class_idx"]): list(r["gain"]) for r in collected}
-        decided = {}
-        running = base
+        # For block classes sharing an item: the distinct (candidate index, currently on) values of
+        # the earlier class's cells there. Bounded by block^2 x 200 rows, whatever the data size.
+        cells_b = in_block.select("id", "class_idx", "k", "on")
+        earlier, later = cells_b.alias("e"), cells_b.alias("l")
+        shared = (earlier.join(later, (F.col("e.id") == F.col("l.id")) & (F.col("e.class_idx") < F.col("l.class_idx")))
+                  .select(F.col("e.class_idx").alias("src"), F.col("l.class_idx").alias("dst"),
+                          F.col("e.k").alias("k"), F.col("e.on").alias("on")).distinct().collect())
+        touches: dict = {}
+        for r in shared:
+            touches.setdefault((int(r["src"]), int(r["dst"])), []).append((int(r["k"]), int(r["on"])))
+        keep, running, flipped = [], base, []
         for c in chunk:
+            if any(on != int(j < k) for src, j in flipped for k, on in touches.get((src, c), ())):
+                break
+            keep.append(c)
             g = gain_of.get(c)
             if g is None:
                 continue
@@ -88,33 +103,12 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
             best = max(values)
             if best > round(running, 9):
                 j = values.index(best)
-                decided[c] = float(candidates[j])
+                th[c] = float(candidates[j])
                 running = running + g[j] / n_items
-        cut = _first_conflict(staged, th_df, decided, chunk) if decided else None
-        keep = chunk if cut is None else chunk[:chunk.index(cut)]
-        for c in keep:
-            if c in decided:
-                th[c] = decided[c]
+                flipped.append((c, j))
         if rounds is not None:
             rounds.append((pos, len(keep)))
         pos += len(keep)
     staged.unpersist()
     items.unpersist()
     return th
-
-
-def _first_conflict(staged: DataFrame, th_df: DataFrame, decided: dict, chunk: list[int]):
-    """The first block class listed by an item that an earlier block decision flips, or None."""
-    spark = staged.sparkSession
-    new = F.broadcast(values_table(spark, list(decided.items()), "class_idx int, new_th double"))
-    block_cells = staged.filter(F.col("class_idx").isin(chunk)).join(th_df, "class_idx")
-    flips = (block_cells.join(new, "class_idx")
-             .filter((F.col("pf") > F.col("th").cast("float")) != (F.col("pf") > F.col("new_th").cast("float")))
-             .groupBy("id").agg(F.min("class_idx").alias("__first_flip")))
-    position = F.broadcast(values_table(spark, [(c, i) for i, c in enumerate(chunk)], "class_idx int, __p int"))
-    flip_pos = flips.join(position.withColumnRenamed("class_idx", "__first_flip").withColumnRenamed("__p", "__fp"),
-                          "__first_flip")
-    conflicts = (block_cells.join(position, "class_idx").join(flip_pos, "id")
-                 .filter(F.col("__fp") < F.col("__p")).agg(F.min("__p").alias("p")).collect())
-    p = conflicts[0]["p"] if conflicts else None
-    return None if p is None else chunk[int(p)]
