@@ -61,23 +61,26 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
     """Admissions of the balanced sampler: ``seq, ImageID, pass``.
 
     ``label_sets``: ``ImageID, labels`` (codes, repeats kept); ``classes``: ``label_code, class_idx``
-    of the classes to balance (small). Carried class counts and the admission counter are the only
-    driver-side state (one number per class).
+    of the classes to balance (small). Carried class counts and admission counters are the only
+    driver-side state (one number per class). A pass in which no class can reach the cap and the
+    stop rule cannot fire admits every labelled item and the next label-less items of the quota; its
+    counts follow from per-class totals, so it runs no job and only defines its output.
     """
     spark = label_sets.sparkSession
     n_classes = classes.count()
     entries_all = (label_sets.select("ImageID", F.explode("labels").alias("label_code"))
                    .join(F.broadcast(classes.select("label_code", "class_idx")), "label_code")
                    .groupBy("ImageID", "class_idx").agg(F.count(F.lit(1)).cast("long").alias("m")))
-    entries_path = write_table(entries_all, f"{folder}/entries")
-    entries_all = spark.read.parquet(entries_path)
+    entries_all = spark.read.parquet(write_table(entries_all, f"{folder}/entries"))
     labelled_ids = entries_all.select("ImageID").distinct()
-    all_ids = label_sets.select("ImageID")
-    unlabeled_ids = all_ids.join(labelled_ids, "ImageID", "left_anti")
+    unlabeled_ids = spark.read.parquet(write_table(
+        label_sets.select("ImageID").join(labelled_ids, "ImageID", "left_anti"), f"{folder}/unlabeled"))
     totals = {int(r["class_idx"]): int(r["m"]) for r in
               entries_all.groupBy("class_idx").agg(F.sum("m").alias("m")).collect()}
-    carried = {}
-    unlabeled_quota = unlabeled_per_class * n_classes
+    n_labelled = labelled_ids.count()
+    n_unlabeled = unlabeled_ids.count()
+    carried: dict[int, int] = {}
+    quota = unlabeled_per_class * n_classes
     unlabeled_taken = 0
     seq_offset = 0
     outputs = []
@@ -85,10 +88,25 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
         h = seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID"))
         items = labelled_ids.withColumn("__h", h)
         entries = entries_all.join(items, "ImageID")
+        risky = [c for c, t in totals.items() if carried.get(c, 0) + t >= cap]
+        may_stop = len(totals) >= n_classes and all(carried.get(c, 0) + t >= minimum for c, t in totals.items())
+        take_unlabeled = max(0, min(quota - unlabeled_taken, n_unlabeled))
+        unl = prefix_positions(unlabeled_ids.withColumn("__h", h), "__h", "ImageID", "__r").filter(
+            F.col("__r") < take_unlabeled).select("ImageID", "__h")
+        if not risky and not may_stop:
+            admitted = items.select("ImageID", "__h").unionByName(unl)
+            numbered = prefix_positions(admitted, "__h", "ImageID", "__q")
+            outputs.append(numbered.select((F.col("__q") + F.lit(seq_offset)).alias("seq"), "ImageID",
+                                           F.lit(p).alias("pass")))
+            for c, t in totals.items():
+                carried[c] = carried.get(c, 0) + t
+            unlabeled_taken += take_unlabeled
+            seq_offset += n_labelled + take_unlabeled
+            if n_labelled + take_unlabeled == 0:
+                break
+            continue
         carried_df = values_table(spark, [(int(c), int(v)) for c, v in carried.items()] or [(-1, 0)],
                                   "class_idx int, carried long")
-        # Only classes that can reach the cap within this pass can block an item.
-        risky = [c for c, t in totals.items() if carried.get(c, 0) + t >= cap]
         if risky:
             risky_df = F.broadcast(values_table(spark, [(c,) for c in risky], "class_idx int"))
             risky_entries = entries.join(risky_df, "class_idx")
@@ -99,10 +117,9 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
         else:
             status = items.withColumn("status", F.lit(ACCEPTED))
         accepted = status.filter(F.col("status") == ACCEPTED).select("ImageID", "__h")
-        # Stop rule: the first point of the pass at which every class holds at least ``minimum``;
-        # only evaluated when every class can still get there in this pass.
+        # Stop rule: the first point of the pass at which every class holds at least ``minimum``.
         stop_at = None
-        if len(totals) >= n_classes and all(carried.get(c, 0) + t >= minimum for c, t in totals.items()):
+        if may_stop:
             acc_entries = entries.join(accepted.select("ImageID"), "ImageID")
             reach = prefix_positions(acc_entries, "__h", "ImageID", "__p", group_cols=["class_idx"], sums={"m": "__cm"})
             reach = (reach.join(F.broadcast(carried_df), "class_idx", "left")
@@ -114,9 +131,7 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
             reach_rows = reached.agg(F.count(F.lit(1)).alias("n"), F.max("__at").alias("at")).collect()[0]
             if len(already) + reach_rows["n"] >= n_classes:
                 stop_at = reach_rows["at"] if reach_rows["at"] is not None else ("stop-before-everything",)
-        unl = unlabeled_ids.withColumn("__h", h)
-        unl = prefix_positions(unl, "__h", "ImageID", "__r").filter(F.col("__r") < unlabeled_quota - unlabeled_taken)
-        admitted = accepted.unionByName(unl.select("ImageID", "__h"))
+        admitted = accepted.unionByName(unl)
         if stop_at is not None:
             if isinstance(stop_at[0], str):
                 admitted = admitted.limit(0)
@@ -125,18 +140,23 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
                 admitted = admitted.filter(F.struct("__h", "ImageID") <= bound)
         numbered = prefix_positions(admitted, "__h", "ImageID", "__q")
         out = numbered.select((F.col("__q") + F.lit(seq_offset)).alias("seq"), "ImageID", F.lit(p).alias("pass"))
-        path = write_table(out, f"{folder}/pass={p}/admitted")
-        out = spark.read.parquet(path)
+        out = spark.read.parquet(write_table(out, f"{folder}/pass={p}/admitted"))
         outputs.append(out)
-        admitted_n = out.count()
+        # One job: admitted labels per class, label-less admissions (class null) and the last seq.
+        summary = (out.join(entries_all, "ImageID", "left").groupBy("class_idx")
+                   .agg(F.sum("m").alias("m"), F.count(F.lit(1)).alias("rows"), F.max("seq").alias("last")).collect())
+        last = max((r["last"] for r in summary), default=None)
+        admitted_n = 0 if last is None else int(last) - seq_offset + 1
+        for r in summary:
+            if r["class_idx"] is None:
+                unlabeled_taken += int(r["rows"])
+            else:
+                carried[int(r["class_idx"])] = carried.get(int(r["class_idx"]), 0) + int(r["m"])
         seq_offset += admitted_n
-        added = (out.join(entries_all, "ImageID").groupBy("class_idx").agg(F.sum("m").alias("m")).collect())
-        for r in added:
-            carried[int(r["class_idx"])] = carried.get(int(r["class_idx"]), 0) + int(r["m"])
-        unlabeled_taken += out.join(unlabeled_ids, "ImageID", "left_semi").count()
         if stop_at is not None or admitted_n == 0:
             break
     result = outputs[0]
     for o in outputs[1:]:
         result = result.unionByName(o)
-    return result.select(F.col("seq").cast("long").alias("seq"), "ImageID", F.col("pass").cast("int").alias("pass"))
+    result = result.select(F.col("seq").cast("long").alias("seq"), "ImageID", F.col("pass").cast("int").alias("pass"))
+    return spark.read.parquet(write_table(result, f"{folder}/admissions"))
