@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelkit.functions.labels import format_labels, parse_labels
 from labelkit.operators import metrics as met
 from labelkit.operators import scores as sc
 from labelkit.operators.vocabulary import label_tokens

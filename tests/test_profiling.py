@@ -1,6 +1,5 @@
 """Profiling jobs against their SQL statements and approximate jobs against exact counts."""
 
-import duckdb
 import pytest
 
 from labelkit.plans import profiling as prof
