@@ -106,7 +106,8 @@ def stream_item_statistics(spark: SparkSession, deliveries: DataFrame, vocab: Vo
         changed = (added.join(prev_counts, "label_code", "left")
                    .select("label_code", (F.coalesce("counts", F.lit(0)) + F.col("__add")).alias("counts")))
         write_batch(changed, counts_log, bid)
-        counts = latest(read_log(spark, counts_log, _schema(COUNTS), before=bid + 1), ["label_code"])
+        counts = (prev_counts.join(changed.withColumnRenamed("counts", "__new"), "label_code", "full_outer")
+                  .select("label_code", F.coalesce("__new", "counts").alias("counts")))
 
         prev_sets = latest(read_log(spark, sets_log, _schema("ImageID string, labels array<string>"), before=bid),
                            ["ImageID"])
@@ -115,8 +116,8 @@ def stream_item_statistics(spark: SparkSession, deliveries: DataFrame, vocab: Vo
                  .select("ImageID", F.array_sort(F.concat(F.coalesce("labels", F.array().cast("array<string>")),
                                                           F.col("__new"))).alias("labels")))
         write_batch(grown, sets_log, bid)
-        sets = latest(read_log(spark, sets_log, _schema("ImageID string, labels array<string>"), before=bid + 1),
-                      ["ImageID"])
+        sets = (prev_sets.join(grown.withColumnRenamed("labels", "__new"), "ImageID", "full_outer")
+                .select("ImageID", F.coalesce("__new", "labels").alias("labels")))
 
         entries = sets.select("ImageID", F.explode("labels").alias("label_code"))
         by_class = (entries.join(vocab.hint(changed.select("label_code")), "label_code", "left_semi")
