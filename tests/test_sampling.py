@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from labelkit.functions.weights import inverse_frequency_weight
 from labelkit.operators import sampling as smp
 from labelkit.plans import sampling as jobs
 from tests.sqlcheck import assert_matches
@@ -113,3 +114,22 @@ def test_rarity_basis_is_one_coin(spark, small):
 def test_histogram_counts_all_entries(spark, small, seed):
     h = jobs.sample_class_histogram(spark, small, n=5000, seed=seed)
     assert h.agg(F.sum("labels")).collect()[0][0] >= 5000
+
+
+def test_split_sizes_on_curated_images(spark, small):
+    out = jobs.train_val_split(spark, small)
+    n = out.count()
+    assert out.filter(F.col("split") == "train").count() == math.floor(0.9 * n)
+    assert out.filter((F.col("split") == "train") != (F.col("pos") < math.floor(0.9 * n))).count() == 0
+
+
+def test_histogram_equals_labels_of_drawn_images(spark, small):
+    from labelkit.plans.curation import Curated
+    c = Curated(spark, small)
+    stats = c.item_statistics()
+    weighted = stats.withColumn("weight", inverse_frequency_weight(F.col("rare_counts")))
+    draws = smp.weighted_sample(weighted, "ImageID", "weight", 3000, 5)
+    hist = smp.sample_histogram(draws, stats, "ImageID")
+    total = hist.agg(F.sum("labels")).collect()[0][0]
+    expected = draws.join(stats, "ImageID").agg(F.sum("obj_num")).collect()[0][0]
+    assert total == expected
