@@ -51,3 +51,34 @@ def test_matches_direct_search(spark):
     want = direct_search(cells, n_true, classes)
     assert got == want
     assert sum(k for _, k in rounds) == len(classes)
+
+
+def test_jobs_on_real_tables(spark, small):
+    from pyspark.sql import functions as F
+
+    from labelkit.plans import evaluation as ev
+    from tests.sqlcheck import connect
+
+    e = ev.Evaluation(spark, small)
+    cells = (e.cells("sigmoid").filter(F.col("model_id") == "sx50_f0")
+             .join(e.ranked.select("label_code", "class_idx"), "label_code"))
+    rows = [(r.id, r.class_idx, r.probability, r.is_true) for r in cells.collect()]
+    n_true = {r.id: r.n_true for r in e.items.collect()}
+    classes = [r.class_idx for r in e.ranking().orderBy("class_idx").collect()]
+    want = direct_search(rows, n_true, classes)
+    got = {r.class_idx: r.threshold for r in ev.per_class_thresholds(spark, small).collect()}
+    assert got == want
+    con = connect(small)
+    con.execute("CREATE TABLE th AS SELECT * FROM (VALUES " +
+                ", ".join(f"({c}, {t!r}::DOUBLE)" for c, t in want.items()) + ") v(class_idx, threshold)")
+    sql = "WITH " + ev._BASE + ev._cells_sql("1 / (1 + exp(-s.logit::DOUBLE))") + """
+    , hits AS (
+      SELECT count(*) FILTER (WHERE c.p::FLOAT > th.threshold::FLOAT AND c.is_true) AS tp,
+             count(*) FILTER (WHERE c.p::FLOAT > th.threshold::FLOAT AND NOT c.is_true) AS fp
+      FROM cells c JOIN ranked r ON r.label_code = c.label_code JOIN th ON th.class_idx = r.class_idx
+      WHERE c.model_id = 'sx50_f0')
+    SELECT tp, fp, round_even(tp / (fp + 1), 3), (SELECT sum(n_true) FROM items) FROM hits"""
+    expected = con.execute(sql).fetchall()[0]
+    row = ev.per_class_threshold_hits(spark, small).collect()[0]
+    assert (row.tp, row.fp, row.positives) == (expected[0], expected[1], expected[3])
+    assert abs(row.ratio - expected[2]) < 1e-12
