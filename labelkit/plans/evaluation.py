@@ -26,13 +26,22 @@ class Evaluation(Curated):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.ranked = self.vocab.hint(self.ranking())
+        # The ranking feeds many branches of one plan; it is written once (a class table, bounded
+        # by the vocabulary) so the annotation table is scanned once for it.
+        self._ranking = self.stored(super().ranking(), "ranking")
+        self.ranked = self.vocab.hint(self._ranking)
         self.rows = sc.distinct_score_rows(self.ds.model_logits)
         self.tuning = self.ds.tuning_labels
         self.truth = met.tuning_truth(self.tuning, self.ranked)
         self.items = met.truth_sizes(self.tuning, self.truth)
         self.models = self.rows.select("model_id").distinct()
 
+    def ranking(self) -> DataFrame:
+        return self._ranking
+
+    def class_counts(self) -> DataFrame:
+        return self._ranking.select("label_code", "counts")
+
     def tuning_rows(self, view: int | None = 0) -> DataFrame:
         rows = self.rows if view is None else self.rows.filter(F.col("view") == view)
         return rows.join(self.tuning.select(F.col("id").alias("image_id")), "image_id", "left_semi")
