@@ -22,16 +22,25 @@ class Curated:
         self.ds = DataSet(spark, root)
         self.vocab = voc.Vocabulary(self.ds.class_vocab)
         self.blocked = cur.blocked_lookup(self.ds.blocked_images)
+        self._counts: DataFrame | None = None
 
     @property
     def annotations(self) -> DataFrame:
         return self.ds.human_annotations
 
+    def share_class_counts(self) -> "Curated":
+        """Write the class counts once; later counts and rankings of this run read that table
+        instead of scanning the annotations again (used by jobs that need both)."""
+        self._counts = self.stored(voc.class_counts(self.annotations, self.vocab), "class_counts")
+        return self
+
     def class_counts(self) -> DataFrame:
+        if self._counts is not None:
+            return self._counts
         return voc.class_counts(self.annotations, self.vocab)
 
     def ranking(self) -> DataFrame:
-        return voc.trainable_ranking(self.annotations, self.vocab)
+        return voc.rank_classes(self.class_counts()).select("label_code", "counts", "class_idx")
 
     def positives(self) -> DataFrame:
         return cur.positive_annotations(self.annotations, self.vocab, self.blocked)
@@ -140,7 +149,7 @@ def curate_training_set(spark: SparkSession, root: str) -> DataFrame:
     training label sets, the training item statistics and the tuning item statistics, and returns
     the training statistics (read back from the written table).
     """
-    c = Curated(spark, root)
+    c = Curated(spark, root).share_class_counts()
     folder = run_folder(spark, "curation")
     write_csv(c.ranking(), f"{folder}/trainable_vocabulary", ["label_code", "counts", "class_idx"])
     write_csv(voc.tuning_ranking(c.ds.tuning_labels, c.vocab), f"{folder}/tuning_vocabulary",

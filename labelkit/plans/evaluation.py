@@ -10,6 +10,7 @@ from labelkit.functions.weights import inverse_frequency_weight
 from labelkit.operators import metrics as met
 from labelkit.operators.common import values_table
 from labelkit.operators import scores as sc
+from labelkit.operators import vocabulary as voc
 from labelkit.operators.vocabulary import label_tokens
 from labelkit.plans.curation import Curated
 
@@ -28,7 +29,7 @@ class Evaluation(Curated):
         super().__init__(spark, root)
         # The ranking feeds many branches of one plan; it is written once (a class table, bounded
         # by the vocabulary) so the annotation table is scanned once for it.
-        self._ranking = self.stored(super().ranking(), "ranking")
+        self._ranking = self.stored(voc.trainable_ranking(self.annotations, self.vocab), "ranking")
         self.ranked = self.vocab.hint(self._ranking)
         self.rows = sc.distinct_score_rows(self.ds.model_logits)
         self.tuning = self.ds.tuning_labels

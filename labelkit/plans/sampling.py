@@ -77,7 +77,7 @@ def _ranked_targets(c: Curated, stats: DataFrame) -> DataFrame:
 
 def multi_hot_targets(spark: SparkSession, root: str) -> DataFrame:
     """Sorted distinct class indices, their number, and the index of every positive entry per image."""
-    c = Curated(spark, root)
+    c = Curated(spark, root).share_class_counts()
     t = _ranked_targets(c, c.item_statistics())
     return t.select("ImageID", "target_idx", F.size("target_idx").alias("num_target"), "label_idx")
 
@@ -85,7 +85,7 @@ def multi_hot_targets(spark: SparkSession, root: str) -> DataFrame:
 def validation_subset(spark: SparkSession, root: str, n: int = VALIDATION_ITEMS,
                       max_labels: int = MULTI_LABEL_CAP) -> DataFrame:
     """The first n validation images by shuffled position with at most ``max_labels`` labels, with targets."""
-    c = Curated(spark, root)
+    c = Curated(spark, root).share_class_counts()
     val = _split_statistics(c).filter((F.col("split") == "val") & (F.col("obj_num") <= max_labels))
     first = val.orderBy("pos").limit(n)
     numbered = first.withColumn("row", (F.row_number().over(Window.orderBy("pos")) - 1).cast("int"))
@@ -99,7 +99,7 @@ def train_epoch_manifest(spark: SparkSession, root: str, epoch: int = 0, seed: i
 
     Written partitioned by epoch (dynamic overwrite, so rewriting an epoch replaces it).
     """
-    c = Curated(spark, root)
+    c = Curated(spark, root).share_class_counts()
     train = filter_max_labels(_split_statistics(c).filter(F.col("split") == "train"), max_labels)
     draws, _ = _epoch_draws(train, epoch, seed, n)
     batches = smp.cut_batches(draws, n)
@@ -116,7 +116,7 @@ def single_label_epoch_manifest(spark: SparkSession, root: str, epoch: int = 0,
                                 n: int = smp.EPOCH_DRAWS, max_labels: int = SINGLE_LABEL_CAP) -> DataFrame:
     """One single-label epoch: weighted draws of train images with at most 3 labels, each carrying one
     uniformly chosen positive entry (repeats count as entries)."""
-    c = Curated(spark, root)
+    c = Curated(spark, root).share_class_counts()
     train = filter_max_labels(_split_statistics(c).filter(F.col("split") == "train"), max_labels)
     targets = _ranked_targets(c, train.select("ImageID", "labels")).filter(F.size("label_idx") > 0)
     eligible = train.join(targets.select("ImageID"), "ImageID", "left_semi")
