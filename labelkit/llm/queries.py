@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.llm.exact_dedup import exact_duplicates
+from labelkit.llm.language_model import score_documents
+from labelkit.llm.lattice import encode_documents
+from labelkit.llm.near_dedup import near_duplicates
 from labelkit.llm.nearest import nearest_vectors, scaled_vector
 from labelkit.llm.packing import pack_pieces, token_pieces
 from labelkit.llm.personal_data import find_personal_data
 from labelkit.llm.sharding import interleaved_shards
+from labelkit.llm.toxicity import fit_toxicity, score_toxicity
 from labelkit.llm.warc import base32_digest, read_archives, write_archives
 from labelkit.session import run_folder
 
@@ -30,6 +34,11 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def id_remainder(divisor: int) -> Column:
+    """crc32 of the document id as text, modulo ``divisor``: a fixed fold for held-out rows."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(divisor))
+
+
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The 20 best inner products of every twentieth embedding with all others, on whole-number vectors."""
     table = spark.read.parquet(f"{root}/embeddings.parquet")
@@ -53,6 +62,33 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"))
 
 
+def document_probability(spark: SparkSession, root: str) -> DataFrame:
+    """log10 probability of every document under a word model and a subword lattice, learned from six sevenths of them."""
+    docs = read_documents(spark, root)
+    scored = score_documents(docs, id_remainder(7) != 2, tokenizer_path("piece_bpe_32k.model"))
+    return scored.select("doc_id", (id_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def best_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """The 3 best segmentations of every document into subword pieces, each checked by decoding it."""
+    return encode_documents(read_documents(spark, root), tokenizer_path("piece_bpe_32k.model"), n=3).select(
+        "doc_id", "rank", "score", "n_pieces", F.crc32("ids").alias("ids_crc32"), "round_trip")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents that share at least 80 percent of their 5-word shingles."""
+    return near_duplicates(read_documents(spark, root), percent=80)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside a held-out quarter."""
+    docs = read_documents(spark, root)
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    model = fit_toxicity(docs, labels.where(id_remainder(4) != 2))
+    return score_toxicity(docs, model).select(
+        "doc_id", (id_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
 def mixture_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents dealt into 8 shards with the same mixture of sources and the same number of rows."""
     text = F.coalesce("text", F.lit(""))
