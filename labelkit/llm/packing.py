@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from labelkit.operators.common import prefix_positions
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 1_000_000
 _loaded: dict[str, tuple] = {}
 
 
