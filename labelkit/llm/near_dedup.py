@@ -3,9 +3,9 @@
 1. Equal shingle sets become one set.
 2. A set can only have a partner if enough of its shingles occur in another set. A first pass counts
    that on the lowest-hashed part of every set and drops the sets without a chance.
-3. Of the sets left, those that share a shingle among their rarest fifth form clusters. Two sets
-   with a similarity of 0.8 always do, so links never leave a cluster.
-4. Clusters are joined block by block with inverted lists. Lists are ordered by set size, so blocks
+3. The sets left that share a shingle among their rarest fifth form groups. Two sets with a
+   similarity of 0.8 always do, so every link lies within a group.
+4. Groups are joined block by block with inverted lists. Lists are ordered by set size, so blocks
    of sets that are too small or too large are skipped by position. A set that closely resembles an
    answered one gets its overlaps from that answer, corrected by the few shingles that differ.
 
@@ -27,7 +27,7 @@ from labelkit.session import run_folder
 
 _SLICE = 8 << 20  # bytes of text shingled together
 _SHARE = 0.35  # part of a set that the first pass looks at; any value over 0.2 gives the same result
-_BLOCK_SHINGLES = 2_000_000  # shingles in a block of a cluster
+_BLOCK_SHINGLES = 2_000_000  # shingles in a block of a group
 _STEP = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -76,7 +76,7 @@ def _looked_at(n: int, similarity: float) -> int:
     return min(n, math.ceil((_SHARE + 0.8 - similarity) * n) + 1)
 
 
-def _repeated(texts: DataFrame, parts: int, similarity: float) -> DataFrame:
+def _repeated(texts: DataFrame, parts: int, owner_parts: int, similarity: float) -> DataFrame:
     """(a, hits): how many looked-at shingles of the set with fingerprint ``a`` occur in another set.
 
     Shingles travel packed by hash bucket. A task sends a shingle that several of its own sets hold
@@ -144,17 +144,32 @@ def _repeated(texts: DataFrame, parts: int, similarity: float) -> DataFrame:
         if own:
             found, which = np.unique(np.concatenate(own), return_inverse=True)
             total = np.bincount(which, np.concatenate(hits), len(found)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(total, pa.int64())], names=["a", "hits"])
+            bucket = found % owner_parts
+            order = np.argsort(bucket, kind="stable")
+            found, total = found[order], total[order]
+            cuts = np.searchsorted(bucket[order], np.arange(owner_parts + 1))
+            rows = [(i, found[x:y].tobytes(), total[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], names=["bucket", "owners", "hits"])
+
+    def total_hits(batches):
+        owners, hits = [], []
+        for batch in batches:
+            owners += [np.frombuffer(x, np.int64) for x in batch.column(1).to_pylist()]
+            hits += [np.frombuffer(x, np.int64) for x in batch.column(2).to_pylist()]
+        if owners:
+            found, which = np.unique(np.concatenate(owners), return_inverse=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.bincount(which, np.concatenate(hits)).astype(np.int64))], names=["a", "hits"])
 
     sent = texts.select("text").mapInArrow(send, "bucket int, shingles binary, owners binary")
-    return (sent.repartition(parts, "bucket").mapInArrow(meet, "a long, hits long").groupBy("a").agg(F.sum("hits").alias("hits")))
+    met = sent.repartition(parts, "bucket").mapInArrow(meet, "bucket int, owners binary, hits binary")
+    return met.repartition(owner_parts, "bucket").mapInArrow(total_hits, "a long, hits long")
 
 
 def _frequent_shingles(sets: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most sets hold, with their counts; ``limit`` of them at most.
 
     They come last in the order that decides which shingles are a set's rarest. Any fixed order finds
-    all links; this one keeps widely shared passages from joining clusters.
+    all links; this one keeps widely shared passages from forming groups.
     """
 
     def count(batches):
@@ -254,12 +269,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     path = run_folder(spark, "shingle-prints")
     _prints(texts).write.parquet(path)
     prints = spark.read.parquet(path)
-    total = prints.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = max(12, math.ceil(total * _SHARE / 1_000_000))
+    total, rows = prints.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    parts, owner_parts = max(12, math.ceil(total * _SHARE / 1_000_000)), max(12, math.ceil(rows / 500_000))
 
     sets = prints.where("n > 0 AND id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("id").alias("set_id"))
     looked_at = F.least(F.col("n"), F.ceil(F.col("n") * (_SHARE + 0.8 - similarity)) + 1)
-    chance = _repeated(texts, parts, similarity).join(sets, "a").where(F.col("hits") >= looked_at - F.floor(F.col("n") * (1 - similarity) + 1e-9))
+    chance = _repeated(texts, parts, owner_parts, similarity).join(sets, "a").where(F.col("hits") >= looked_at - F.floor(F.col("n") * (1 - similarity) + 1e-9))
     path = run_folder(spark, "shingle-sets")
 
     def build(batches):
@@ -280,21 +295,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
                 pa.array(np.concatenate(chosen or [np.zeros(0, np.uint64)]).view(np.int64))], names=["id", "shingle"])
 
     uses = left.select("shingles", "id").mapInArrow(choose, "id long, shingle long")
+    # All sets of a list meet at its smallest id. A set goes once to each such hub, however many lists lead there.
     hubs = uses.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last").drop("last")
-    clusters = connected_components(uses.join(hubs, "shingle").select("id", "hub"), "id", "hub")
-
-    members = left.join(clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id")
-    sized = (members.groupBy("cluster").agg(F.sum(F.length("shingles") / 8).alias("size"))
-             .withColumn("blocks", F.ceil(F.col("size") / _BLOCK_SHINGLES).cast("int")))
-    path = run_folder(spark, "cluster-sizes")
-    sized.write.parquet(path)
-    sized = spark.read.parquet(path)
-    bins = math.ceil((sized.where("blocks = 1").agg(F.sum("size")).first()[0] or 0) / _BLOCK_SHINGLES) + 1
-    # Small clusters share a bin; of a large one, every two blocks meet in a task.
+    groups = uses.join(hubs, "shingle").select("id", "hub").distinct().join(left.select("id", (F.length("shingles") / 8).alias("size")), "id")
+    path = run_folder(spark, "shingle-groups")
+    groups.write.parquet(path)
+    groups = spark.read.parquet(path)
+    sized = groups.groupBy("hub").agg(F.sum("size").alias("size")).withColumn("blocks", F.ceil(F.col("size") / _BLOCK_SHINGLES).cast("int"))
+    bins = math.ceil((groups.agg(F.sum("size")).first()[0] or 0) / _BLOCK_SHINGLES) + 1
+    # Small groups share a bin; of a large one, every two blocks meet in a task.
     other = F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = (members.join(sized.drop("size"), "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", other)
-             .select(F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("cluster"), F.lit(bins))).otherwise(F.col("cluster")).alias("bin"),
-                     F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id", "shingles"))
+    dealt = (groups.drop("size").join(sized.drop("size"), "hub").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("other", other)
+             .select(F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("hub"), F.lit(bins))).otherwise(F.col("hub")).alias("bin"),
+                     F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "id").distinct().join(left, "id"))
 
     def link(table: pa.Table) -> pa.Table:
         links = block_links(table["id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()], percent)
