@@ -149,7 +149,8 @@ def _repeated(texts: DataFrame, parts: int, owner_parts: int, similarity: float)
             found, total = found[order], total[order]
             cuts = np.searchsorted(bucket[order], np.arange(owner_parts + 1))
             rows = [(i, found[x:y].tobytes(), total[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], names=["bucket", "owners", "hits"])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], names=["bucket", "owners", "hits"])
 
     def total_hits(batches):
         owners, hits = [], []
