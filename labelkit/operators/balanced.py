@@ -16,21 +16,23 @@ out, which keeps lineage short.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.functions.randomness import seeded_hash
-from labelkit.operators.common import prefix_positions, values_table
+from labelkit.operators.common import prefix_positions
 from labelkit.sources.sinks import write_table
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
 
 
 def _decide_pass(spark: SparkSession, entries: DataFrame, items: DataFrame, carried: DataFrame, cap: int,
-                 folder: str, max_rounds: int = 1000) -> DataFrame:
+                 folder: str) -> DataFrame:
     """Statuses of the labelled items of one pass: ``ImageID, __h, status``."""
     status = items.select("ImageID", "__h", F.lit(UNDECIDED).alias("status"))
-    for r in range(max_rounds):
+    for r in itertools.count():  # each round decides at least the earliest undecided item
         path = write_table(status, f"{folder}/round={r}")
         status = spark.read.parquet(path)
         if status.filter(F.col("status") == UNDECIDED).limit(1).count() == 0:
@@ -53,18 +55,45 @@ def _decide_pass(spark: SparkSession, entries: DataFrame, items: DataFrame, carr
                           .when(F.col("__full"), F.lit(REJECTED))
                           .when(F.col("__ok"), F.lit(ACCEPTED))
                           .otherwise(F.lit(UNDECIDED)).alias("status")))
-    raise RuntimeError("pass did not settle")
+
+
+def _walk_pass(entries: DataFrame, carried: dict[int, int], cap: int) -> DataFrame:
+    """Statuses of a short pass, decided one item at a time in a single task."""
+
+    def walk(batches):
+        counts = dict(carried)
+        for batch in batches:
+            status = []
+            for known in batch["known"]:
+                free = all(counts.get(e["class_idx"], 0) < cap for e in known)
+                if free:
+                    for e in known:
+                        counts[e["class_idx"]] = counts.get(e["class_idx"], 0) + e["m"]
+                status.append(ACCEPTED if free else REJECTED)
+            yield batch[["ImageID", "__h"]].assign(status=status)
+
+    items = entries.groupBy("ImageID", "__h").agg(F.collect_list(F.struct("class_idx", "m")).alias("known"))
+    return items.repartition(1).sortWithinPartitions("__h", "ImageID").mapInPandas(walk, "ImageID string, __h long, status int")
+
+
+def _pool_size(entries: DataFrame) -> tuple[dict[int, int], int]:
+    """Labels per class, and the number of items, among the items still in play."""
+    totals = {int(r["class_idx"]): int(r["m"]) for r in entries.groupBy("class_idx").agg(F.sum("m").alias("m")).collect()}
+    return totals, entries.select("ImageID").distinct().count()
 
 
 def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, minimum: int = 500, cap: int = 800,
-                    unlabeled_per_class: int = 10, max_passes: int = 21, seed: int = 1234) -> DataFrame:
+                    unlabeled_per_class: int = 10, max_passes: int = 21, seed: int = 1234,
+                    walk_labels: int = 500_000) -> DataFrame:
     """Admissions of the balanced sampler: ``seq, ImageID, pass``.
 
     ``label_sets``: ``ImageID, labels`` (codes, repeats kept); ``classes``: ``label_code, class_idx``
     of the classes to balance (small). Carried class counts and admission counters are the only
     driver-side state (one number per class). A pass in which no class can reach the cap and the
     stop rule cannot fire admits every labelled item and the next label-less items of the quota; its
-    counts follow from per-class totals, so it runs no job and only defines its output.
+    counts follow from per-class totals, so it runs no job and only defines its output. A pass with
+    at most ``walk_labels`` labels in classes near the cap is decided by one task in order, a longer
+    one by parallel rounds; both give the same admissions.
     """
     spark = label_sets.sparkSession
     n_classes = classes.count()
@@ -75,9 +104,8 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
     labelled_ids = entries_all.select("ImageID").distinct()
     unlabeled_ids = spark.read.parquet(write_table(
         label_sets.select("ImageID").join(labelled_ids, "ImageID", "left_anti"), f"{folder}/unlabeled"))
-    totals = {int(r["class_idx"]): int(r["m"]) for r in
-              entries_all.groupBy("class_idx").agg(F.sum("m").alias("m")).collect()}
-    n_labelled = labelled_ids.count()
+    totals, n_labelled = _pool_size(entries_all)
+    seen = sorted(totals)
     n_unlabeled = unlabeled_ids.count()
     carried: dict[int, int] = {}
     quota = unlabeled_per_class * n_classes
@@ -89,7 +117,7 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
         items = labelled_ids.withColumn("__h", h)
         entries = entries_all.join(items, "ImageID")
         risky = [c for c, t in totals.items() if carried.get(c, 0) + t >= cap]
-        may_stop = len(totals) >= n_classes and all(carried.get(c, 0) + t >= minimum for c, t in totals.items())
+        may_stop = len(seen) >= n_classes and all(carried.get(c, 0) + totals.get(c, 0) >= minimum for c in seen)
         take_unlabeled = max(0, min(quota - unlabeled_taken, n_unlabeled))
         unl = prefix_positions(unlabeled_ids.withColumn("__h", h), "__h", "ImageID", "__r").filter(
             F.col("__r") < take_unlabeled).select("ImageID", "__h")
@@ -105,13 +133,15 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
             if n_labelled + take_unlabeled == 0:
                 break
             continue
-        carried_df = values_table(spark, [(int(c), int(v)) for c, v in carried.items()] or [(-1, 0)],
-                                  "class_idx int, carried long")
+        carried_df = spark.createDataFrame([(int(c), int(v)) for c, v in carried.items()], "class_idx int, carried long")
         if risky:
-            risky_df = F.broadcast(values_table(spark, [(c,) for c in risky], "class_idx int"))
+            risky_df = F.broadcast(spark.createDataFrame([(c,) for c in risky], "class_idx int"))
             risky_entries = entries.join(risky_df, "class_idx")
             contested = risky_entries.select("ImageID", "__h").distinct()
-            decided = _decide_pass(spark, risky_entries, contested, carried_df, cap, f"{folder}/pass={p}/status")
+            if sum(totals[c] for c in risky) <= walk_labels:
+                decided = _walk_pass(risky_entries, carried, cap)
+            else:
+                decided = _decide_pass(spark, risky_entries, contested, carried_df, cap, f"{folder}/pass={p}/status")
             free = items.join(contested.select("ImageID"), "ImageID", "left_anti").withColumn("status", F.lit(ACCEPTED))
             status = decided.unionByName(free)
         else:
@@ -155,6 +185,14 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
         seq_offset += admitted_n
         if stop_at is not None or admitted_n == 0:
             break
+        # A full class stays full, so its items are skipped in every later pass.
+        full = [c for c in totals if carried.get(c, 0) >= cap]
+        if full:
+            closed = entries_all.join(F.broadcast(spark.createDataFrame([(c,) for c in full], "class_idx int")), "class_idx")
+            left = entries_all.join(closed.select("ImageID").distinct(), "ImageID", "left_anti")
+            entries_all = spark.read.parquet(write_table(left, f"{folder}/pass={p}/entries"))
+            labelled_ids = entries_all.select("ImageID").distinct()
+            totals, n_labelled = _pool_size(entries_all)
     result = outputs[0]
     for o in outputs[1:]:
         result = result.unionByName(o)

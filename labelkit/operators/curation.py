@@ -9,8 +9,8 @@ from labelkit.operators.common import BoundedLookup, values_table
 from labelkit.operators.vocabulary import Vocabulary, keep_classes, label_tokens
 
 # Valid annotation rows: 16 lower-case hex digits, codes like '/k/0x1y_z', confidence 0 or 1.
-IMAGE_ID_PATTERN = r"^[0-9a-f]{16}$"
-LABEL_CODE_PATTERN = r"^/[a-z]/[a-z0-9_]+$"
+IMAGE_ID_PATTERN = r"^[0-9a-f]{16}\z"
+LABEL_CODE_PATTERN = r"^/[a-z]/[a-z0-9_]+\z"
 
 
 def filter_confident(df: DataFrame, conf_col: str = "Confidence") -> DataFrame:

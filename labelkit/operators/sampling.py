@@ -123,4 +123,5 @@ def sample_histogram(draws: DataFrame, label_sets: DataFrame, id_col: str, label
     """Labels per class over all draws (an item's repeated entries count each time), most first."""
     per_item = label_sets.select(id_col, F.explode(labels_col).alias("label_code"))
     item_draws = draws.groupBy(id_col).agg(F.count(F.lit(1)).alias("__d"))
-    return (item_draws.join(per_item, id_col).groupBy("label_code").agg(F.sum("__d").cast("long").alias("labels")))
+    return (item_draws.join(per_item, id_col).groupBy("label_code").agg(F.sum("__d").cast("long").alias("labels"))
+            .orderBy(F.desc("labels"), "label_code"))

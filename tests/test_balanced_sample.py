@@ -31,10 +31,10 @@ def greedy_model(sets, order_of_pass, classes, minimum, cap, unlabeled_per_class
     return out
 
 
-def run_case(spark, scratch, rows, classes, minimum, cap, quota, passes, seed=7):
+def run_case(spark, scratch, rows, classes, minimum, cap, quota, passes, seed=7, walk_labels=0):
     sets = spark.createDataFrame(rows, "ImageID string, labels array<string>")
     cls = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "label_code string, class_idx int")
-    got = balanced_sample(sets, cls, scratch, minimum, cap, quota, passes, seed).orderBy("seq").collect()
+    got = balanced_sample(sets, cls, scratch, minimum, cap, quota, passes, seed, walk_labels).orderBy("seq").collect()
     hashes = {}
     for p in range(passes):
         h = sets.select("ImageID", seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID")).alias("h")).collect()
@@ -55,3 +55,17 @@ def test_stops_when_every_class_has_its_minimum(spark, scratch):
     got, want = run_case(spark, scratch, rows, ["a", "b", "c"], minimum=9, cap=30, quota=2, passes=5)
     assert got == want
     assert len(got) < 40
+
+
+def test_classes_that_fill_up_in_different_passes(spark, scratch):
+    rows = [(f"i{i:03d}", ["a"] * (1 + i % 2) if i % 2 else (["b"] if i % 3 else ["b", "c"])) for i in range(48)]
+    rows += [(f"j{i:03d}", ["c", "d"] if i % 4 else ["d"]) for i in range(12)]
+    got, want = run_case(spark, scratch, rows, ["a", "b", "c", "d"], minimum=1000, cap=40, quota=1, passes=7)
+    assert got == want
+    assert len({p for _, _, p in want}) > 3
+
+
+def test_short_passes_in_one_task_agree(spark, scratch):
+    rows = [(f"i{i:03d}", [["a", "b", "c", "d"][i % 4]] * (1 + i % 3) + (["a"] if i % 5 == 0 else [])) for i in range(60)]
+    got, want = run_case(spark, scratch, rows, ["a", "b", "c", "d"], minimum=1000, cap=12, quota=1, passes=4, walk_labels=1000)
+    assert got == want
