@@ -18,7 +18,9 @@ def read_log(spark: SparkSession, log_path: str, schema: StructType, before: int
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
     try:
         df = spark.read.schema(full).option("basePath", log_path).parquet(log_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
     return df if before is None else df.filter(F.col("batch_id") < before)
 
