@@ -19,20 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelkit.llm.lattice import PieceLattice
-from labelkit.llm.words import text_bytes, word_hashes, word_spans
+from labelkit.llm.words import row_runs, text_bytes, word_hashes, word_spans
 from labelkit.session import run_folder
 
-_SLICE = 8 << 20  # bytes of text that are counted together
-
 
 def _slices(batch: pa.RecordBatch):
-    """The batch in runs of rows with about _SLICE bytes of text in the first column."""
+    """The batch in runs of rows by the text in the first column."""
     data, bounds = text_bytes(batch.column(0))
-    at = 0
-    while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SLICE, side="right")) - 1)
+    for at, end in row_runs(bounds):
         yield at, end, data[bounds[at]:bounds[end]], bounds[at:end + 1] - bounds[at]
-        at = end
 
 
 def count_words(docs: DataFrame, path: str) -> None:

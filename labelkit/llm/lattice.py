@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import heapq
 import math
-import re
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_units = re.compile(r" +[^ ]*|[^ ]+")
-_CACHED_UNITS = 200_000
+from labelkit.llm.words import gather, row_runs, text_bytes
+
+_CACHED_UNITS = 400_000
 _loaded: dict[tuple, "PieceLattice"] = {}
 
 
@@ -25,8 +28,12 @@ class PieceLattice:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_pieces: dict[int, tuple[int, float]]):
         self.pieces, self.byte_pieces = pieces, byte_pieces
+        self.hits = {piece: (score, (i,)) for piece, (i, score) in pieces.items()}
         self.longest = max(map(len, pieces), default=1)
-        self.content = {i: p.encode("utf-8") for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, (i, _) in byte_pieces.items()}
+        content = {i: p.encode("utf-8") for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, (i, _) in byte_pieces.items()}
+        spelled = [content.get(i, b"") for i in range(max(content, default=-1) + 1)]
+        size = np.array([len(c) for c in spelled], np.int64)
+        self.spelling = np.cumsum(size) - size, size, np.frombuffer(b"".join(spelled), np.uint8)
         self.known: dict[str, list] = {}
 
     @classmethod
@@ -46,11 +53,8 @@ class PieceLattice:
 
     def _arcs(self, unit: str, end: int) -> list[tuple[int, float, tuple[int, ...]]]:
         """(start, score, ids) of everything that can end at ``end``."""
-        arcs = []
-        for start in range(max(0, end - self.longest), end):
-            found = self.pieces.get(unit[start:end])
-            if found:
-                arcs.append((start, found[1], (found[0],)))
+        find = self.hits.get
+        arcs = [(start, *hit) for start in range(max(0, end - self.longest), end) if (hit := find(unit[start:end]))]
         if not arcs or arcs[-1][0] != end - 1:
             spelled = [self.byte_pieces[b] for b in unit[end - 1].encode("utf-8")]
             arcs.append((end - 1, sum(s for _, s in spelled), tuple(i for i, _ in spelled)))
@@ -91,38 +95,61 @@ class PieceLattice:
                 heapq.heappush(queue, (-(score + gain + best[start]), start, made, score + gain, (ids, path)))
         return found
 
-    def encode(self, text: str, n: int = 1) -> list[tuple[float, list[int]]]:
-        """The n best (score, ids) of a text, best first; an empty text has one, without ids.
+    def encode(self, texts: pa.Array, n: int = 1) -> Iterator[list[tuple[float, np.ndarray]]]:
+        """For each text its n best (score, ids), best first; an empty or null text has one, without ids.
 
-        The text gets a blank in front, as the vocabulary's words have one. The best result joins the
-        best cuts of all units. A worse one changes some units, and only the n - 1 units that lose
-        least can be among them.
+        A text gets a blank in front, as the vocabulary's words have one. Each different unit is cut
+        once, and a text's best result joins the best cuts of its units. A worse one changes some
+        units, and only the n - 1 units that lose least can be among them.
         """
-        if not text:
-            return [(0.0, [])]
-        units, known = _units.findall(" " + text), self.known
-        if len(known) > _CACHED_UNITS:
-            known.clear()
-        for unit in units:
-            if unit not in known:
-                known[unit] = self.best_cuts(unit, n)
-        cuts = [known[unit] for unit in units]
-        results = [(0.0, ())]
-        if n > 1:
-            losses = heapq.nsmallest(n - 1, ((c[0][0] - c[1][0], i) for i, c in enumerate(cuts) if len(c) > 1))
-            for _, i in losses:
-                results = heapq.nsmallest(n, ((loss + cuts[i][0][0] - score, changed + ((i, k),) if k else changed)
-                                              for loss, changed in results for k, (score, _) in enumerate(cuts[i])))
-        top = math.fsum(c[0][0] for c in cuts)
-        found = []
-        for loss, changed in results:
-            swapped = dict(changed)
-            found.append((top - loss, [i for at, c in enumerate(cuts) for i in c[swapped.get(at, 0)][1]]))
-        return found
-
-    def decode(self, ids: list[int]) -> str:
-        """The exact text that was encoded."""
-        return b"".join([self.content[i] for i in ids])[1:].decode("utf-8")
+        data, bounds = text_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise("", texts, " ")))
+        # A unit begins at a blank that no blank precedes; every text begins with one.
+        blank = data == 32
+        first = blank.copy()
+        first[1:] &= ~blank[:-1]
+        first[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.flatnonzero(first)
+        offsets = np.append(starts, len(data)).astype(np.int32)
+        units = pa.Array.from_buffers(pa.string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        different = units.dictionary.to_pylist()
+        if len(self.known) > _CACHED_UNITS:  # frequent units are among these and stay
+            self.known = {u: self.known[u] for u in different if u in self.known}
+        for unit in different:
+            if unit not in self.known:
+                self.known[unit] = self.best_cuts(unit, n)
+        cuts = [self.known[unit] for unit in different]
+        table = np.fromiter((i for c in cuts for i in c[0][1]), np.uint32)
+        size = np.fromiter((len(c[0][1]) for c in cuts), np.int64, len(cuts))
+        top = np.fromiter((c[0][0] for c in cuts), np.float64, len(cuts))
+        loss = np.fromiter((c[0][0] - c[1][0] if len(c) > 1 else np.inf for c in cuts), np.float64, len(cuts))
+        which = units.indices.to_numpy(zero_copy_only=False)
+        ids = table[gather((np.cumsum(size) - size)[which], size[which])]
+        ends = np.append(0, np.cumsum(size[which]))
+        rows = np.searchsorted(starts, bounds)
+        for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
+            used, best = which[a:b], ids[ends[a]:ends[b]]
+            results = [(0.0, ())]
+            if n > 1 and b > a:
+                losses = loss[used]
+                least = np.flatnonzero(losses <= np.partition(losses, min(n, b - a) - 1)[min(n, b - a) - 1])
+                least = least[np.argsort(losses[least], kind="stable")][:n - 1]
+                for i in least[np.isfinite(losses[least])].tolist():
+                    own = cuts[used[i]]
+                    results = heapq.nsmallest(n, ((lost + own[0][0] - score, changed + ((i, k),) if k else changed)
+                                                  for lost, changed in results for k, (score, _) in enumerate(own)))
+            total, found = float(top[used].sum()), []
+            for lost, changed in results:
+                parts, at = [], 0
+                for i, k in sorted(changed):
+                    parts += [best[at:ends[a + i] - ends[a]], np.array(cuts[used[i]][k][1], np.uint32)]
+                    at = ends[a + i + 1] - ends[a]
+                found.append((total - lost, np.concatenate([*parts, best[at:]])))
+            yield found
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The exact text that was encoded, in UTF-8."""
+        begin, size, content = self.spelling
+        return content[gather(begin[ids], size[ids])].tobytes()[1:]
 
 
 def lattice_of(model_file: str) -> PieceLattice:
@@ -139,25 +166,25 @@ def encode_documents(docs: DataFrame, model_file: str, n: int = 3, id_col: str =
     text. Short texts can have fewer than n segmentations; null and empty texts have one, without
     pieces. Equal scores keep a fixed order. Other columns are ignored.
     """
-    import numpy as np
-
     schema = pa.schema([("id", pa.int64()), ("rank", pa.int32()), ("score", pa.float64()), ("n_pieces", pa.int64()),
                         ("ids", pa.binary()), ("round_trip", pa.bool_())])
 
     def encode(batches):
         lattice = lattice_of(model_file)
         for batch in batches:
-            rows, held = [], 0
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
-                for rank, (score, ids) in enumerate(lattice.encode(text, n), 1):
-                    rows.append((key, rank, score, len(ids), np.array(ids, "<u4").tobytes(), lattice.decode(ids) == text))
-                    held += 4 * len(ids)
-                if held > 8 << 20:
+            keys, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
+            for first, last in row_runs(text_bytes(texts)[1]):
+                part, rows, held = texts.slice(first, last - first), [], 0
+                for key, text, found in zip(keys[first:last], part, lattice.encode(part, n)):
+                    plain = text.as_buffer().to_pybytes() if len(text.as_buffer() or b"") else b""
+                    for rank, (score, ids) in enumerate(found, 1):
+                        rows.append((key, rank, score, len(ids), ids.astype("<u4").tobytes(), lattice.decode(ids) == plain))
+                        held += 4 * len(ids)
+                    if held > 8 << 20:
+                        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+                        rows, held = [], 0
+                if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                    rows, held = [], 0
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(
         encode, "id long, rank int, score double, n_pieces long, ids binary, round_trip boolean").withColumnRenamed("id", id_col)

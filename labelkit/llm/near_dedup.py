@@ -22,10 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelkit.llm.components import connected_components
-from labelkit.llm.words import mix, text_bytes, word_hashes, word_spans
+from labelkit.llm.words import mix, row_runs, text_bytes, word_hashes, word_spans
 from labelkit.session import run_folder
 
-_SLICE = 8 << 20  # bytes of text shingled together
 _SHARE = 0.35  # part of a set that the first pass looks at; any value over 0.2 gives the same result
 _BLOCK_SHINGLES = 2_000_000  # shingles in a block of a group
 _STEP = np.uint64(0x2545F4914F6CDD1D)
@@ -34,9 +33,7 @@ _STEP = np.uint64(0x2545F4914F6CDD1D)
 def shingle_sets(texts: pa.Array, words: int = 5):
     """The sorted distinct shingle hashes of each text, in order; a short text is one shingle, an empty one none."""
     data, bounds = text_bytes(texts)
-    at = 0
-    while at < len(texts):
-        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + _SLICE, side="right")) - 1)
+    for at, end in row_runs(bounds):
         part = data[bounds[at]:bounds[end]]
         starts, ends, first = word_spans(part, bounds[at:end + 1] - bounds[at])
         h = word_hashes(part, starts, ends)
@@ -55,7 +52,6 @@ def shingle_sets(texts: pa.Array, words: int = 5):
                 yield mix(np.array([short], np.uint64))
             else:
                 yield np.zeros(0, np.uint64)
-        at = end
 
 
 def _prints(texts: DataFrame) -> DataFrame:

@@ -10,44 +10,57 @@ Spark then deals the pieces to the places that the plan names.
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from labelkit.llm.words import gather, row_runs, text_bytes
 from labelkit.operators.common import prefix_positions
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _CACHED_WORDS = 1_000_000
+_RUN = 16 << 20  # bytes of text encoded together
 _loaded: dict[str, tuple] = {}
 
 
 def _encoder(path: str) -> tuple:
     if path not in _loaded:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
         from tokenizers import Tokenizer
 
         _loaded[path] = (Tokenizer.from_file(path), {})
     return _loaded[path]
 
 
-def encode(text: bytes, tokenizer_file: str) -> bytes:
-    """The ids of a UTF-8 text as little-endian 32-bit numbers, without special tokens around it.
+def encode(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray]:
+    """The 32-bit ids of all texts in a row, without special tokens, and where each text begins (one more at the end).
 
-    The tokenizer drops white space and never looks across it, so each word is encoded once per
-    process and then looked up.
+    The tokenizer drops white space and never looks across it, so each different word is encoded once
+    per process; the texts' ids are then gathered from the table of their words.
     """
     tokenizer, known = _encoder(tokenizer_file)
-    words = text.split()
-    new = list({w for w in words if w not in known})
-    if new:
-        if len(known) > _CACHED_WORDS:
-            known.clear()
-            new = list(set(words))
-        for word, code in zip(new, tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)):
-            known[word] = b"".join(i.to_bytes(4, "little") for i in code.ids)
-    return b"".join([known[w] for w in words])
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    different = words.dictionary.to_pylist()
+    codes = list(map(known.get, different))
+    if len(known) > _CACHED_WORDS:  # frequent words are among these and stay
+        known.clear()
+        known.update((w, c) for w, c in zip(different, codes) if c)
+    new = [i for i, c in enumerate(codes) if c is None]
+    for i, code in zip(new, tokenizer.encode_batch_fast([different[i] for i in new], add_special_tokens=False)):
+        codes[i] = known[different[i]] = array("I", code.ids).tobytes()
+    table = np.frombuffer(b"".join(codes), "<u4")
+    size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+    which = words.indices.to_numpy(zero_copy_only=False)
+    ends = np.append(0, np.cumsum(size[which]))
+    return table[gather((np.cumsum(size) - size)[which], size[which])], ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_id: int = 2,
@@ -58,25 +71,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, window: int = 4096, end_i
     ``ids`` the piece as little-endian 32-bit numbers. Null texts count as empty: one piece with the
     end id alone.
     """
-    step, end = 4 * window, end_id.to_bytes(4, "little")
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches):
         for batch in batches:
-            rows, held = [], 0
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or b"", tokenizer_file) + end
-                for at in range(0, len(ids), step):
-                    piece = ids[at:at + step]
-                    rows.append((key, at // 4, len(piece) // 4, len(ids) // 4, piece))
-                held += len(ids)
-                if held > 8 << 20:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                    rows, held = [], 0
-            if rows:
+            keys, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("")
+            for first, last in row_runs(text_bytes(texts)[1], _RUN):
+                ids, bounds = encode(texts.slice(first, last - first), tokenizer_file)
+                rows = []
+                for key, a, b in zip(keys[first:last], bounds[:-1].tolist(), bounds[1:].tolist()):
+                    closed = np.append(ids[a:b], np.array(end_id, "<u4"))
+                    for at in range(0, len(closed), window):
+                        piece = closed[at:at + window]
+                        rows.append((key, at, len(piece), len(closed), piece.tobytes()))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("binary")).mapInArrow(cut, _PIECES)
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(cut, _PIECES)
 
 
 def fullest_set(counts: dict[int, int], room: int) -> dict[int, int]:

@@ -7,6 +7,8 @@ over the UTF-8 bytes, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -57,6 +59,21 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def row_runs(bounds: np.ndarray, size: int = 8 << 20) -> Iterator[tuple[int, int]]:
+    """(first row, end row) of runs of whole rows with about ``size`` bytes; a longer row is a run of its own."""
+    at = 0
+    while at < len(bounds) - 1:
+        end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1)
+        yield at, end
+        at = end
+
+
+def gather(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The positions begin[i] .. begin[i] + length[i] - 1 of every i, one run after the other."""
+    ends = np.cumsum(length)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Byte start and end of every word, and the index of the first word of each row (one more at the end)."""
     inside = _is_word[data]

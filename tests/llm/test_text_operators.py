@@ -104,11 +104,13 @@ def test_personal_data_spans():
 
 def test_every_segmentation_decodes_to_the_text():
     lattice = lattice_of(MODEL)
-    for text in ("", " ", "a  b", "▁ x", "é ﬁ\u0000\n", "the cat " * 50):
-        found = lattice.encode(text, 3)
-        assert [lattice.decode(ids) for _, ids in found] == [text] * len(found)
+    texts = ["", " ", "a  b", "▁ x", "é ﬁ\u0000\n", "the cat " * 50, None]
+    results = list(lattice.encode(pa.array(["not read", *texts]).slice(1).fill_null(""), 3))
+    assert len(results) == len(texts)
+    for text, found in zip(texts, results):
+        assert [lattice.decode(ids).decode() for _, ids in found] == [text or ""] * len(found)
         assert [s for s, _ in found] == sorted((s for s, _ in found), reverse=True)
-        assert len({tuple(ids) for _, ids in found}) == len(found)
+        assert len({tuple(ids.tolist()) for _, ids in found}) == len(found)
 
 
 def test_backward_search_equals_all_cuts():
@@ -137,9 +139,10 @@ def test_packing(spark):
 def test_word_wise_encoding_equals_the_tokenizer():
     from tokenizers import Tokenizer
 
-    text = "Don't STOP\x1c<|endoftext|> é 12 3\n"
-    want = Tokenizer.from_file(WORDS).encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encode(text.encode(), WORDS), "<u4").tolist() == want
+    texts = ["Don't STOP\x1c<|endoftext|> é 12 3\n", "", " \t", " x　y  stop é"]
+    ids, bounds = encode(pa.array(["not read", *texts]).slice(1), WORDS)
+    tokenizer = Tokenizer.from_file(WORDS)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
 def test_shards_hold_the_mixture(spark, docs):
