@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,46 @@ def _walk_pass(entries: DataFrame, carried: dict[int, int], cap: int) -> DataFra
     return items.repartition(1).sortWithinPartitions("__h", "ImageID").mapInPandas(walk, "ImageID string, __h long, status int")
 
 
+def _walk_rest(entries: DataFrame, unlabeled: DataFrame, carried: dict[int, int], n_classes: int, minimum: int, cap: int,
+               quota: int, passes: range, seq: int, seed: int) -> DataFrame:
+    """Admissions of all ``passes`` over a small pool, decided one item at a time in a single task."""
+
+    def walk(batches):
+        pool = pd.concat(list(batches), ignore_index=True)
+        known = [list(zip(c.tolist(), m.tolist())) for c, m in zip(pool["classes"], pool["m"])]
+        counts, left, at = dict(carried), quota, seq
+        low = n_classes - sum(n >= minimum for n in counts.values())
+        hashes = np.stack(pool["hashes"].to_list())
+        for column, number in enumerate(passes):
+            admitted, free = [], left
+            for i in np.argsort(hashes[:, column], kind="stable").tolist():
+                if low == 0:
+                    break
+                if not known[i]:
+                    if free > 0:
+                        free -= 1
+                        admitted.append(i)
+                elif all(counts.get(c, 0) < cap for c, _ in known[i]):
+                    for c, m in known[i]:
+                        before = counts.get(c, 0)
+                        counts[c] = before + m
+                        low -= before < minimum <= before + m
+                    admitted.append(i)
+            left = free
+            if admitted:
+                yield pd.DataFrame({"seq": np.arange(at, at + len(admitted)), "ImageID": pool["ImageID"].to_numpy()[admitted], "pass": number})
+            at += len(admitted)
+            if low == 0 or not admitted:
+                return
+
+    labelled = entries.groupBy("ImageID").agg(F.collect_list(F.struct("class_idx", "m")).alias("known"))
+    nothing = F.array().cast("array<struct<class_idx:int,m:bigint>>")
+    hashes = F.array(*[seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID")) for p in passes])
+    items = labelled.unionByName(unlabeled.select("ImageID", nothing.alias("known")))
+    rows = items.select("ImageID", F.col("known.class_idx").alias("classes"), F.col("known.m").alias("m"), hashes.alias("hashes"))
+    return rows.repartition(1).sortWithinPartitions("ImageID").mapInPandas(walk, "seq long, ImageID string, pass int")
+
+
 def _pool_size(entries: DataFrame) -> tuple[dict[int, int], int]:
     """Labels per class, and the number of items, among the items still in play."""
     totals = {int(r["class_idx"]): int(r["m"]) for r in entries.groupBy("class_idx").agg(F.sum("m").alias("m")).collect()}
@@ -91,7 +133,8 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
     of the classes to balance (small). Carried class counts and admission counters are the only
     driver-side state (one number per class). A pass in which no class can reach the cap and the
     stop rule cannot fire admits every labelled item and the next label-less items of the quota; its
-    counts follow from per-class totals, so it runs no job and only defines its output. A pass with
+    counts follow from per-class totals, so it runs no job and only defines its output. Once the items
+    still in play have at most ``walk_labels`` labels, one task walks all remaining passes. A pass with
     at most ``walk_labels`` labels in classes near the cap is decided by one task in order, a longer
     one by parallel rounds; both give the same admissions.
     """
@@ -113,6 +156,10 @@ def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, mini
     seq_offset = 0
     outputs = []
     for p in range(max_passes):
+        if 0 < sum(totals.values()) + n_unlabeled <= walk_labels:
+            outputs.append(_walk_rest(entries_all, unlabeled_ids, carried, n_classes, minimum, cap, quota - unlabeled_taken,
+                                      range(p, max_passes), seq_offset, seed))
+            break
         h = seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID"))
         items = labelled_ids.withColumn("__h", h)
         entries = entries_all.join(items, "ImageID")

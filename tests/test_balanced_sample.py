@@ -1,5 +1,6 @@
 """The parallel balanced sampler against a one-item-at-a-time model of the greedy passes."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions.randomness import seeded_hash
@@ -50,9 +51,10 @@ def test_caps_and_repeats(spark, scratch):
     assert got == want
 
 
-def test_stops_when_every_class_has_its_minimum(spark, scratch):
+@pytest.mark.parametrize("walk_labels", [0, 10_000])
+def test_stops_when_every_class_has_its_minimum(spark, scratch, walk_labels):
     rows = [(f"i{i:03d}", [["a", "b", "c"][i % 3], ["a", "b", "c"][(i + 1) % 3]]) for i in range(40)]
-    got, want = run_case(spark, scratch, rows, ["a", "b", "c"], minimum=9, cap=30, quota=2, passes=5)
+    got, want = run_case(spark, scratch, rows, ["a", "b", "c"], minimum=9, cap=30, quota=2, passes=5, walk_labels=walk_labels)
     assert got == want
     assert len(got) < 40
 
@@ -65,7 +67,10 @@ def test_classes_that_fill_up_in_different_passes(spark, scratch):
     assert len({p for _, _, p in want}) > 3
 
 
-def test_short_passes_in_one_task_agree(spark, scratch):
+@pytest.mark.parametrize("walk_labels", [90, 1000])
+def test_passes_in_one_task_agree(spark, scratch, walk_labels):
+    """The sample does not depend on the size up to which one task decides."""
     rows = [(f"i{i:03d}", [["a", "b", "c", "d"][i % 4]] * (1 + i % 3) + (["a"] if i % 5 == 0 else [])) for i in range(60)]
-    got, want = run_case(spark, scratch, rows, ["a", "b", "c", "d"], minimum=1000, cap=12, quota=1, passes=4, walk_labels=1000)
+    rows += [(f"u{i}", ["zz"]) for i in range(7)]
+    got, want = run_case(spark, scratch, rows, ["a", "b", "c", "d"], minimum=1000, cap=50, quota=1, passes=4, walk_labels=walk_labels)
     assert got == want
