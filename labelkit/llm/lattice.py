@@ -11,6 +11,7 @@ import heapq
 import math
 from collections.abc import Iterator
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,13 +29,15 @@ class PieceLattice:
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_pieces: dict[int, tuple[int, float]]):
         self.pieces, self.byte_pieces = pieces, byte_pieces
-        self.hits = {piece: (score, (i,)) for piece, (i, score) in pieces.items()}
-        self.longest = max(map(len, pieces), default=1)
+        self.finder = ahocorasick.Automaton()
+        for piece, (i, score) in pieces.items():
+            self.finder.add_word(piece, (len(piece), score, (i,)))
+        self.finder.make_automaton()
         content = {i: p.encode("utf-8") for p, (i, _) in pieces.items()} | {i: bytes([b]) for b, (i, _) in byte_pieces.items()}
         spelled = [content.get(i, b"") for i in range(max(content, default=-1) + 1)]
         size = np.array([len(c) for c in spelled], np.int64)
         self.spelling = np.cumsum(size) - size, size, np.frombuffer(b"".join(spelled), np.uint8)
-        self.known: dict[str, list] = {}
+        self.known: dict[str, tuple] = {}
 
     @classmethod
     def load(cls, model_file: str, scores: dict[int, float] | None = None) -> "PieceLattice":
@@ -51,49 +54,53 @@ class PieceLattice:
                 pieces[piece.replace("▁", " ")] = (i, score)
         return cls(pieces, spelled)
 
-    def _arcs(self, unit: str, end: int) -> list[tuple[int, float, tuple[int, ...]]]:
-        """(start, score, ids) of everything that can end at ``end``."""
-        find = self.hits.get
-        arcs = [(start, *hit) for start in range(max(0, end - self.longest), end) if (hit := find(unit[start:end]))]
-        if not arcs or arcs[-1][0] != end - 1:
-            spelled = [self.byte_pieces[b] for b in unit[end - 1].encode("utf-8")]
-            arcs.append((end - 1, sum(s for _, s in spelled), tuple(i for i, _ in spelled)))
+    def _arcs(self, unit: str) -> list[list[tuple[int, float, tuple[int, ...]]]]:
+        """For every position the (start, score, ids) of everything that can end there, longest first."""
+        arcs = [[] for _ in range(len(unit) + 1)]
+        if self.pieces:
+            for last, (length, score, ids) in self.finder.iter(unit):
+                arcs[last + 1].append((last + 1 - length, score, ids))
+        for end in range(1, len(unit) + 1):
+            if not arcs[end] or arcs[end][-1][0] != end - 1:
+                spelled = [self.byte_pieces[b] for b in unit[end - 1].encode("utf-8")]
+                arcs[end].append((end - 1, sum(s for _, s in spelled), tuple(i for i, _ in spelled)))
         return arcs
 
     def marginal(self, unit: str) -> float:
         """log10 of the summed probability of all segmentations, when scores are log10 probabilities."""
         reached = [0.0]
-        for end in range(1, len(unit) + 1):
-            ways = [reached[start] + score for start, score, _ in self._arcs(unit, end)]
+        for arcs in self._arcs(unit)[1:]:
+            ways = [reached[start] + score for start, score, _ in arcs]
             top = max(ways)
             reached.append(top if len(ways) == 1 else top + math.log10(sum(10 ** (w - top) for w in ways)))
         return reached[-1]
 
-    def best_cuts(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+    def best_cuts(self, unit: str, n: int) -> tuple[tuple[float, tuple[int, ...]], ...]:
         """The n best (score, ids) of a unit, best first.
 
         The forward pass keeps the best score to every position. The search then runs backward from
         the end; that score is exactly what the rest of a path can still gain, so complete paths
         leave the queue in order.
         """
-        arcs, best = [[]], [0.0]
-        for end in range(1, len(unit) + 1):
-            arcs.append(self._arcs(unit, end))
-            best.append(max(best[start] + score for start, score, _ in arcs[end]))
-        queue, made, found = [(-best[-1], len(unit), 0, 0.0, None)], 0, []
+        arcs, best = self._arcs(unit), [0.0]
+        for ends in arcs[1:]:
+            best.append(max([best[start] + score for start, score, _ in ends]))
+        queue, made, found = [(-best[-1], len(unit), 0, 0.0, (), None)], 0, []
         while queue and len(found) < n:
-            _, at, _, score, path = heapq.heappop(queue)
+            _, at, _, score, ids, path = heapq.heappop(queue)
+            path = (ids, path)
             if at == 0:
-                ids = []
+                whole = []
                 while path:
-                    ids += path[0]
+                    whole += path[0]
                     path = path[1]
-                found.append((score, tuple(ids)))
+                found.append((score, tuple(whole)))
                 continue
             for start, gain, ids in arcs[at]:
                 made += 1
-                heapq.heappush(queue, (-(score + gain + best[start]), start, made, score + gain, (ids, path)))
-        return found
+                reached = score + gain
+                heapq.heappush(queue, (-(reached + best[start]), start, made, reached, ids, path))
+        return tuple(found)  # the garbage collector stops tracking tuples of plain values, and there are many
 
     def encode(self, texts: pa.Array, n: int = 1) -> Iterator[list[tuple[float, np.ndarray]]]:
         """For each text its n best (score, ids), best first; an empty or null text has one, without ids.

@@ -117,7 +117,7 @@ def test_backward_search_equals_all_cuts():
     lattice = lattice_of(MODEL)
 
     def cuts(end, unit=" thing"):
-        return [(0.0, ())] if end == 0 else [(s + g, p + i) for a, g, i in lattice._arcs(unit, end) for s, p in cuts(a)]
+        return [(0.0, ())] if end == 0 else [(s + g, p + i) for a, g, i in lattice._arcs(unit)[end] for s, p in cuts(a)]
 
     assert [s for s, _ in lattice.best_cuts(" thing", 5)] == sorted((s for s, _ in cuts(6)), reverse=True)[:5]
 
