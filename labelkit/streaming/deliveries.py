@@ -7,7 +7,7 @@ restarted with the same checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,8 +42,16 @@ STATS = "ImageID string, obj_num int, total_counts long, avg_counts long, rare_c
 DAY_COUNTS = "day date, Source string, rows long"
 QUARANTINE = ("ImageID string, Source string, LabelName string, Confidence double, labeled_at timestamp, "
               "delivery_no int, watermark timestamp")
-MAX_SEEN = "max_seen timestamp"
+MAX_SEEN = "delivery_no int, max_seen timestamp"
 DAY_IMAGES = "day date, ImageID string, rows long, positive_rows long"
+DAYS = "day date, rows long, images long, positive_rows long"
+
+DAY_SECONDS = 24 * 60 * 60
+
+
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY_SECONDS).cast("int"))
 
 
 def stream_class_counts(spark: SparkSession, deliveries: DataFrame, vocab: Vocabulary, folder: str) -> DataFrame:
@@ -142,18 +150,17 @@ def late_rows(batch: DataFrame, max_seen_before: DataFrame, delay: str = WATERMA
 
     The watermark of delivery d is the newest ``labeled_at`` of all earlier deliveries minus the
     delay (null for the first delivery). A row is late when ``labeled_at`` is null or its UTC day
-    ends at or before that watermark. ``max_seen_before`` is a one-row table of the newest time of
-    earlier batches; deliveries inside the batch are chained with a running maximum over the (few)
-    deliveries of the batch.
+    ends at or before that watermark. ``max_seen_before`` holds the newest time of each delivery in
+    earlier batches; a delivery whose files arrive in several batches never raises its own watermark.
+    The running maximum covers one row per delivery.
     """
-    per_delivery = batch.groupBy("delivery_no").agg(F.max("labeled_at").alias("__dmax"))
+    arrived = batch.groupBy("delivery_no").agg(F.max("labeled_at").alias("__newest"), F.lit(True).alias("__here"))
     before = Window.orderBy("delivery_no").rowsBetween(Window.unboundedPreceding, -1)
-    chained = (per_delivery.withColumn("__prev", F.max("__dmax").over(before))
-               .crossJoin(max_seen_before)
-               .withColumn("watermark", F.greatest("__prev", "max_seen") - F.expr(f"INTERVAL {delay}"))
-               .select("delivery_no", "watermark"))
-    day_end = F.date_add(F.to_date("labeled_at"), 1).cast("timestamp")
-    return (batch.join(F.broadcast(chained), "delivery_no")
+    watermarks = (arrived.join(max_seen_before, "delivery_no", "full_outer")
+                  .withColumn("watermark", F.max(F.greatest("__newest", "max_seen")).over(before) - F.expr(f"INTERVAL {delay}"))
+                  .filter("__here").select("delivery_no", "watermark"))
+    day_end = F.timestamp_seconds((F.floor(F.unix_seconds("labeled_at") / DAY_SECONDS) + 1) * DAY_SECONDS)
+    return (batch.join(F.broadcast(watermarks), "delivery_no")
             .withColumn("late", F.col("labeled_at").isNull() | F.coalesce(day_end <= F.col("watermark"), F.lit(False))))
 
 
@@ -167,13 +174,13 @@ def stream_daily_counts(spark: SparkSession, deliveries: DataFrame, folder: str,
     cols = [f.name for f in schemas.HUMAN_ANNOTATIONS.fields]
 
     def apply(batch: DataFrame, bid: int) -> None:
-        seen = read_log(spark, seen_log, _schema(MAX_SEEN), before=bid).agg(F.max("max_seen").alias("max_seen"))
+        seen = (read_log(spark, seen_log, _schema(MAX_SEEN), before=bid).groupBy("delivery_no")
+                .agg(F.max("max_seen").alias("max_seen")))
         flagged = late_rows(batch, seen, delay)
         write_batch(flagged.filter("late").select(*cols, "watermark"), quarantine_log, bid)
-        write_batch(flagged.filter(~F.col("late")).groupBy(F.to_date("labeled_at").alias("day"), "Source")
+        write_batch(flagged.filter(~F.col("late")).groupBy(utc_day("labeled_at").alias("day"), "Source")
                     .agg(F.count(F.lit(1)).alias("rows")), counts_log, bid)
-        newest = batch.agg(F.max("labeled_at").alias("__b")).crossJoin(seen)
-        write_batch(newest.select(F.greatest("__b", "max_seen").alias("max_seen")), seen_log, bid)
+        write_batch(batch.groupBy("delivery_no").agg(F.max("labeled_at").alias("max_seen")), seen_log, bid)
 
     _run(deliveries.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
     daily = (read_log(spark, counts_log, _schema(DAY_COUNTS)).groupBy("day", "Source")
@@ -184,7 +191,7 @@ def stream_daily_counts(spark: SparkSession, deliveries: DataFrame, folder: str,
 
 def daily_activity(annotations: DataFrame) -> DataFrame:
     """Per UTC day of labelling (null day for rows without a time): rows, distinct images, positive rows."""
-    return annotations.groupBy(F.to_date("labeled_at").alias("day")).agg(
+    return annotations.groupBy(utc_day("labeled_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("ImageID").alias("images"),
         F.count_if(F.col("Confidence") == 1.0).alias("positive_rows"))
 
@@ -192,14 +199,21 @@ def daily_activity(annotations: DataFrame) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, deliveries: DataFrame, folder: str) -> DataFrame:
     """Daily activity kept current from the stream; a late row updates its own, already published day.
 
-    State per (day, image) lives in Spark's state store; each batch upserts the (day, image) pairs
-    it changed, and days are summed from the current pairs.
+    State per (day, image) lives in Spark's state store. Each batch writes the (day, image) pairs it
+    changed and publishes the days they belong to anew.
     """
-    pairs = (deliveries.groupBy(F.to_date("labeled_at").alias("day"), "ImageID")
+    pairs = (deliveries.groupBy(utc_day("labeled_at").alias("day"), "ImageID")
              .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("Confidence") == 1.0).alias("positive_rows")))
-    log = f"{folder}/pairs_log"
-    _run(pairs.writeStream.outputMode("update").foreachBatch(lambda df, bid: write_batch(df, log, bid)),
-         f"{folder}/checkpoint")
-    current = latest(read_log(spark, log, _schema(DAY_IMAGES)), ["day", "ImageID"])
-    return current.groupBy("day").agg(F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("images"),
-                                      F.sum("positive_rows").cast("long").alias("positive_rows"))
+    pairs_log, days_log = f"{folder}/pairs_log", f"{folder}/days_log"
+
+    def publish(batch: DataFrame, bid: int) -> None:
+        write_batch(batch, pairs_log, bid)
+        log = read_log(spark, pairs_log, _schema(DAY_IMAGES)).filter(F.col("batch_id") <= bid)
+        changed = log.filter(F.col("batch_id") == bid).select(F.col("day").alias("__day")).distinct()
+        current = latest(log.join(changed, F.col("day").eqNullSafe(F.col("__day")), "left_semi"), ["day", "ImageID"])
+        write_batch(current.groupBy("day").agg(
+            F.sum("rows").cast("long").alias("rows"), F.count(F.lit(1)).alias("images"),
+            F.sum("positive_rows").cast("long").alias("positive_rows")), days_log, bid)
+
+    _run(pairs.writeStream.outputMode("update").foreachBatch(publish), f"{folder}/checkpoint")
+    return latest(read_log(spark, days_log, _schema(DAYS)), ["day"])

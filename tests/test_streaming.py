@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from labelkit.operators.curation import blocked_lookup
 from labelkit.operators.vocabulary import Vocabulary
+from labelkit.sources import schemas
 from labelkit.sources.tables import DataSet
 from labelkit.streaming import deliveries as dl
 from tests.sqlcheck import assert_matches
@@ -71,3 +72,25 @@ def test_daily_activity_batch_equals_stream(spark, small, scratch, stream_parts)
     out = stream_parts(lambda s: dl.stream_daily_activity(spark, s, f"{scratch}/state"))
     batch = dl.daily_activity(DataSet(spark, small).human_annotations)
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_delivery_in_two_files_does_not_raise_its_own_watermark(spark, scratch):
+    """Made-up rows: delivery 2 arrives as two files in two batches, the newer times first."""
+    for delivery, day in [(1, 10), (2, 30), (2, 11), (3, 12)]:
+        row = spark.createDataFrame([("i", "s", "/m/1", 1.0, delivery)], "ImageID string, Source string, LabelName string, Confidence double, delivery_no int")
+        (row.withColumn("labeled_at", F.timestamp_seconds(F.lit(86_400 * day))).select(*schemas.HUMAN_ANNOTATIONS.names)
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/inbox"))
+    _, quarantine = dl.stream_daily_counts(spark, dl.read_deliveries(spark, f"{scratch}/inbox", 1), f"{scratch}/state")
+    assert [r.delivery_no for r in quarantine.collect()] == [3]
+
+
+def test_days_are_utc_in_any_session_zone(spark):
+    times = spark.createDataFrame([(86_400 * 3 - 1,), (86_400 * 3,), (-1,), (None,)], "s long").select(F.timestamp_seconds("s").alias("t"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            days = [r.d for r in times.select(dl.utc_day("t").cast("string").alias("d")).collect()]
+            assert days == ["1970-01-03", "1970-01-04", "1969-12-31", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
