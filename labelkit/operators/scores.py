@@ -26,19 +26,22 @@ def with_log_normaliser(rows: DataFrame, logits_col: str = "logits") -> DataFram
             .withColumn("__lse", log_sum_exp(F.col(logits_col), F.col("__max"))).drop("__max"))
 
 
-def long_scores(rows: DataFrame, activation: str | None = "sigmoid", keep: list[str] | None = None) -> DataFrame:
+def long_scores(rows: DataFrame, activation: str | None = "sigmoid", keep: list[str] | None = None,
+                keep_empty: bool = False) -> DataFrame:
     """One row per listed class: key columns, ``position``, ``label_code``, ``logit`` and ``probability``.
 
     ``activation`` is 'sigmoid' (independent per class), 'softmax' (over the row's listed classes)
-    or None (no probability column).
+    or None (no probability column). With ``keep_empty``, a row that lists no class gives one row
+    without a code.
     """
     keep = list(keep or [])
     if activation == "softmax":
         rows = with_log_normaliser(rows)
         keep = keep + ["__lse"]
     cols = [c for c in ROW_KEY if c in rows.columns] + keep
-    exploded = rows.select(*cols, F.posexplode(F.arrays_zip(F.col("label_codes").alias("label_code"),
-                                                            F.col("logits").alias("logit"))).alias("position", "__e"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    exploded = rows.select(*cols, explode(F.arrays_zip(F.col("label_codes").alias("label_code"),
+                                                       F.col("logits").alias("logit"))).alias("position", "__e"))
     out = exploded.select(*cols, "position", F.col("__e.label_code").alias("label_code"), F.col("__e.logit").alias("logit"))
     if activation == "sigmoid":
         out = out.withColumn("probability", sigmoid(F.col("logit")))
@@ -96,15 +99,17 @@ def decode_labels(long: DataFrame, ranking: DataFrame, keep: Column, group: list
             .agg(F.transform(F.array_sort(F.collect_list(picked)), lambda s: s["label_code"]).alias("labels")))
 
 
-def indexed_rows(rows: DataFrame, ranking: DataFrame) -> DataFrame:
+def indexed_rows(rows: DataFrame, ranking: DataFrame, keep: tuple[str, ...] = ("count_pred",)) -> DataFrame:
     """Score rows with ``cells``: array of (position, label_code, logit, class_idx) in listed order.
 
+    ``keep`` names the other columns of ``rows`` to carry along.
+
     Unranked codes get a null class index. The explode, the broadcast join and the regrouping all
     run on the row key, so after ``distinct_score_rows`` no further shuffle is added.
     """
-    long = long_scores(rows, None, keep=["count_pred"])
+    long = long_scores(rows, None, keep=list(keep))
     joined = long.join(ranking.select("label_code", "class_idx"), "label_code", "left")
-    return (joined.groupBy(*ROW_KEY, "count_pred")
+    return (joined.groupBy(*ROW_KEY, *keep)
             .agg(F.array_sort(F.collect_list(F.struct("position", "label_code", "logit", "class_idx"))).alias("cells")))
 
 

@@ -132,8 +132,7 @@ def select_best_model(spark: SparkSession, root: str, order: list[str] = EVALUAT
 def _single_label_items(ev: Evaluation, target: DataFrame) -> DataFrame:
     """Tuning view-0 score rows with the single target: ``model_id, cells, count_pred, lse, target ...``."""
     rows = sc.with_log_normaliser(ev.tuning_rows(0))
-    indexed = sc.indexed_rows(rows, ev.ranked).join(
-        rows.select(*sc.ROW_KEY, "__lse"), sc.ROW_KEY)
+    indexed = sc.indexed_rows(rows, ev.ranked, keep=("count_pred", "__lse"))
     return indexed.join(target.withColumnRenamed("id", "image_id"), "image_id")
 
 

@@ -44,7 +44,7 @@ def threshold_decode_labels(spark: SparkSession, root: str, model: str = PREDICT
     """Plain-view sigmoid probabilities of one model turned into label sets at a fixed threshold."""
     ev = Evaluation(spark, root)
     rows = ev.rows.filter((F.col("model_id") == model) & (F.col("view") == 0))
-    long = sc.long_scores(rows, "sigmoid")
+    long = sc.long_scores(rows, "sigmoid", keep_empty=True)
     return sc.decode_labels(long, ev.ranked, sc.passes(F.col("probability"), threshold), ["image_id"])
 
 

@@ -32,3 +32,13 @@ def test_view_average_counts_missing_as_zero(spark):
                                  "image_id string, model_id string, view int, label_code string, probability double")
     got = {r.label_code: r.probability for r in sc.average_views(long).collect()}
     assert abs(got["a"] - 0.4) < 1e-12 and abs(got["b"] - 0.2) < 1e-12
+
+
+def test_row_without_listed_classes_keeps_its_image(spark):
+    rows = spark.createDataFrame([("i1", "m", 0, ["a"], [3.0]), ("i2", "m", 0, [], [])],
+                                 "image_id string, model_id string, view int, label_codes array<string>, logits array<float>")
+    ranking = spark.createDataFrame([("a", 0)], "label_code string, class_idx int")
+    long = sc.long_scores(rows, "sigmoid", keep_empty=True)
+    got = {r.image_id: r.labels for r in sc.decode_labels(long, ranking, sc.passes(F.col("probability"), 0.5), ["image_id"]).collect()}
+    assert got == {"i1": ["a"], "i2": []}
+    assert sc.long_scores(rows, "sigmoid").count() == 1
