@@ -137,18 +137,9 @@ def ingest_flags(annotations: DataFrame) -> DataFrame:
     return annotations.withColumn("reason", reason)
 
 
-def valid_annotations(annotations: DataFrame, delivery_col: str = "delivery_no", files_per_delivery: int = 4) -> DataFrame:
-    """Valid rows, each distinct row once (rows differing in any column, e.g. delivery, stay apart).
-
-    The de-duplication shuffles by (delivery, a hash of the whole row modulo ``files_per_delivery``):
-    equal rows still meet in one task, a delivery is written by a few tasks (few files per
-    delivery partition), and a very large delivery is still spread over several tasks.
-    """
-    cols = annotations.columns
-    valid = ingest_flags(annotations).filter(F.col("reason").isNull()).select(*cols)
-    salted = valid.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(files_per_delivery)))
-    return (salted.repartition(F.col(delivery_col), F.col("__salt")).dropDuplicates([*cols, "__salt"])
-            .drop("__salt"))
+def valid_annotations(annotations: DataFrame) -> DataFrame:
+    """Valid rows, each distinct row once (rows differing in any column, e.g. delivery, stay apart)."""
+    return ingest_flags(annotations).filter(F.col("reason").isNull()).drop("reason").dropDuplicates()
 
 
 def invalid_annotations(annotations: DataFrame) -> DataFrame:

@@ -120,20 +120,25 @@ def parse_tuning_labels(spark: SparkSession, root: str) -> DataFrame:
     return tuning.select("id", parse_labels(F.col("labels")).alias("labels"))
 
 
-def annotation_ingest_validation(spark: SparkSession, root: str) -> DataFrame:
+def load_annotations(annotations: DataFrame, target: str) -> DataFrame:
+    """Load deliveries into the tables ``valid`` and ``quarantine`` under ``target``; returns all valid rows.
+
+    Both tables are partitioned by delivery, and a load replaces the partitions it has rows for, so
+    loading a delivery again never duplicates it. Spark spreads large deliveries over several tasks
+    and joins small ones into one file.
+    """
+    for name, rows in (("quarantine", cur.invalid_annotations(annotations)), ("valid", cur.valid_annotations(annotations))):
+        (rows.hint("rebalance", "delivery_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("delivery_no").parquet(f"{target}/{name}"))
+    return annotations.sparkSession.read.schema(annotations.schema).parquet(f"{target}/valid").select(*annotations.columns)
+
+
+def annotation_ingest_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Valid annotation rows once each; invalid rows go to a quarantine table with their reason.
 
-    Valid rows are written partitioned by delivery with dynamic partition overwrite, so reloading
-    a delivery after a stop replaces it instead of duplicating it.
+    ``target`` is the folder of the tables to load into; without it, a new one is made.
     """
-    ann = DataSet(spark, root).human_annotations
-    folder = run_folder(spark, "annotation_ingest")
-    write_table(cur.invalid_annotations(ann), f"{folder}/quarantine")
-    valid = cur.valid_annotations(ann)
-    (valid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("delivery_no").parquet(f"{folder}/valid"))
-    stored = spark.read.schema(ann.schema).parquet(f"{folder}/valid")
-    return stored.select("ImageID", "Source", "LabelName", "Confidence", "labeled_at", "delivery_no")
+    return load_annotations(DataSet(spark, root).human_annotations, target or run_folder(spark, "annotation_ingest"))
 
 
 def delivery_quality_report(spark: SparkSession, root: str) -> DataFrame:

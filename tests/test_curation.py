@@ -5,6 +5,7 @@ import pytest
 from labelkit.operators import curation as cur
 from labelkit.operators import vocabulary as voc
 from labelkit.plans import curation as jobs
+from labelkit.sources import schemas
 from tests.sqlcheck import assert_matches
 
 
@@ -68,3 +69,14 @@ def test_label_sets_positions_are_a_permutation(spark, small):
     assert_matches(sets.drop("pos"), jobs.LABEL_SETS_SQL, small)
     n = sets.count()
     assert sorted(r.pos for r in sets.select("pos").collect()) == list(range(n))
+
+
+def test_reloaded_delivery_replaces_its_rows(spark, scratch):
+    """Made-up rows; an id or a code that ends in a line break is invalid."""
+    def delivery(*rows):
+        return spark.createDataFrame([(i, None, c, 1.0, None, d) for i, c, d in rows], schemas.HUMAN_ANNOTATIONS)
+    a, b, c = "a" * 16, "b" * 16, "c" * 16
+    jobs.load_annotations(delivery((a, "/m/1", 1), (a, "/m/1", 1), (b, "/m/1", 2), (b + "\n", "/m/1", 2), (b, "/m/1\n", 2)), scratch)
+    stored = jobs.load_annotations(delivery((b, "/m/1", 2), (c, "/m/2", 2)), scratch)
+    assert sorted((r.ImageID, r.delivery_no) for r in stored.collect()) == [(a, 1), (b, 2), (c, 2)]
+    assert sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == ["bad_image_id", "bad_label"]
