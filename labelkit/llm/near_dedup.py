@@ -18,7 +18,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelkit.llm.components import connected_components
@@ -72,6 +72,17 @@ def _looked_at(n: int, similarity: float) -> int:
     return min(n, math.ceil((_SHARE + 0.8 - similarity) * n) + 1)
 
 
+def _least_hits(n: Column, similarity: float) -> Column:
+    """How many looked-at shingles of a set of ``n`` occur in every partner's looked-at part.
+
+    The part that ends at the lower hash lies wholly in the other's reach, so it misses only the
+    shingles that its set has alone. If that is the set's own part, at most ``(1 - similarity) * n``
+    are missing. If it is the partner's, fewest are left for a partner of ``n / similarity`` shingles.
+    """
+    looked_at = F.least(n, F.ceil(n * (_SHARE + 0.8 - similarity)) + 1)
+    return F.least(looked_at - F.floor(n * (1 - similarity) + 1e-9), F.ceil(n * ((_SHARE - 0.2) / similarity) - 1e-9) + 1)
+
+
 def _repeated(texts: DataFrame, parts: int, owner_parts: int, similarity: float) -> DataFrame:
     """(a, hits): how many looked-at shingles of the set with fingerprint ``a`` occur in another set.
 
@@ -270,8 +281,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     parts, owner_parts = max(12, math.ceil(total * _SHARE / 1_000_000)), max(12, math.ceil(rows / 500_000))
 
     sets = prints.where("n > 0 AND id IS NOT NULL").groupBy("n", "a", "b").agg(F.min("id").alias("set_id"))
-    looked_at = F.least(F.col("n"), F.ceil(F.col("n") * (_SHARE + 0.8 - similarity)) + 1)
-    chance = _repeated(texts, parts, owner_parts, similarity).join(sets, "a").where(F.col("hits") >= looked_at - F.floor(F.col("n") * (1 - similarity) + 1e-9))
+    chance = _repeated(texts, parts, owner_parts, similarity).join(sets, "a").where(F.col("hits") >= _least_hits(F.col("n"), similarity))
     path = run_folder(spark, "shingle-sets")
 
     def build(batches):

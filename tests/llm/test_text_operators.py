@@ -63,6 +63,18 @@ def test_near_duplicates(spark, docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_short_texts_find_their_only_partner(spark):
+    """Pairs of 4 and 5 or 9 and 11 shingles, each with words of its own."""
+    rows = []
+    for pair in range(200):
+        longer = [f"p{pair}w{i}" for i in range(15 if pair % 2 else 9)]
+        rows += [(2 * pair, " ".join(longer)), (2 * pair + 1, " ".join(longer[:13 if pair % 2 else 8]))]
+    sets = [set(s.tolist()) for s in shingle_sets(pa.array([t for _, t in rows]))]
+    want = {i: min(j for j in range(len(sets)) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])) for i in range(len(sets))}
+    assert {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == want
+    assert all(want[i] == i - i % 2 for i in want)
+
+
 def test_block_links_equal_all_pairs():
     rng = np.random.default_rng(3)
     base = np.unique(rng.integers(0, 1 << 40, 90, dtype=np.uint64))
