@@ -99,7 +99,8 @@ class ToxicityModel:
             elif weight > hits.get(start, 0.0):
                 hits[start] = weight
         for start, end in harmless:
-            for at in [at for at in hits if start <= at <= end] if len(hits) < end - start else range(start, end):
+            # The last sign is the blank that the next word's entry begins with.
+            for at in [at for at in hits if start <= at < end] if len(hits) < end - start else range(start, end):
                 hits.pop(at, None)
         total = sum(hits.values())
         words = max(1, folded.count(" "))

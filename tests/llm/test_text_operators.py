@@ -181,6 +181,7 @@ def test_disguises_and_exceptions():
     assert fold("1D10T Сlοwn") == " idiot clown "
     model = ToxicityModel({" clown ": 5.0}, [" clown fish "], [-3.0, 2.0, 0.0, 0.0])
     assert model.score("a cl0wn") > 0.5 > model.score("a clown fish") == model.score("")
+    assert model.features("a clown fish clown")[2] == model.features("clown fish clown and " + "clown " * 20)[2] == 5.0
 
 
 def test_toxicity_on_held_out_documents(spark, data_dir):
