@@ -128,14 +128,14 @@ def _count_terms(rows: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, steps: int = 50, ridge: float = 1e-2) -> list[float]:
-    """Newton steps for a ridge-penalised logistic regression with a bias."""
+def _logistic(x: np.ndarray, y: np.ndarray, stands_for: np.ndarray, steps: int = 50, ridge: float = 1e-2) -> list[float]:
+    """Newton steps for a ridge-penalised logistic regression with a bias; each row counts ``stands_for`` times."""
     x = np.hstack([np.ones((len(x), 1)), x])
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
-        step = np.linalg.solve(hessian, x.T @ (y - p) - ridge * w)
+        hessian = (x * (stands_for * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w))
+        step = np.linalg.solve(hessian, x.T @ (stands_for * (y - p)) - ridge * w)
         w += step
         if np.abs(step).max() < 1e-6:
             break
@@ -147,13 +147,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Learn a lexicon from labelled documents.
 
     ``labels`` has an id and a label, 1 for toxic and 0 for clean; other labels are ignored. At most
-    ``sample_rows`` labelled rows are used, half for each label, chosen by a hash of the id. Words and
+    ``sample_rows`` labelled rows are used, half for each label, chosen by a hash of the id; scores still
+    follow the share of toxic rows among all labels, as each used row stands for its part of them. Words and
     word beginnings that at least ``least_documents`` toxic documents use, ``exp(least_odds)`` times
     as often as clean ones, become entries, the ``entries`` strongest at most. With no toxic or no
     clean document, every text scores low.
     """
     wanted = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("toxic"))
     half = sample_rows // 2
+    labelled = {r["toxic"]: r["count"] for r in wanted.groupBy("toxic").count().collect()}
     picked = [wanted.where(F.col("toxic") == side).orderBy(F.xxhash64(id_col)).limit(half) for side in (0, 1)]
     sample = F.broadcast(picked[0].unionByName(picked[1]))  # sample_rows rows at most
     rows = docs.select(id_col, F.col(text_col).alias("text")).join(sample, id_col).select(id_col, "text", "toxic")
@@ -191,7 +193,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                     {n: pa.array([], pa.float64()) for n in ("total", "rate", "heaviest", "toxic")})
 
         measured = rows.select("text", "toxic").mapInArrow(measure, "total double, rate double, heaviest double, toxic double").toPandas()
-        model.calibration = _logistic(measured[["total", "rate", "heaviest"]].to_numpy(), measured["toxic"].to_numpy())
+        toxic = measured["toxic"].to_numpy()
+        stands_for = np.where(toxic == 1, *(max(1.0, labelled[side] / half) for side in (1, 0)))
+        model.calibration = _logistic(measured[["total", "rate", "heaviest"]].to_numpy(), toxic, stands_for)
         return model
     finally:
         rows.unpersist()

@@ -17,7 +17,7 @@ from labelkit.llm.nearest import NEAREST_VECTORS_SQL, nearest_vectors
 from labelkit.llm.packing import encode, fullest_set, pack_pieces, plan_windows
 from labelkit.llm.personal_data import find_spans, mask_spans
 from labelkit.llm.sharding import interleaved_shards
-from labelkit.llm.toxicity import ToxicityModel, fold
+from labelkit.llm.toxicity import ToxicityModel, fit_toxicity, fold, score_toxicity
 from labelkit.llm.warc import read_archives, write_archives
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -184,6 +184,16 @@ def test_disguises_and_exceptions():
     assert model.features("a clown fish clown")[2] == model.features("clown fish clown and " + "clown " * 20)[2] == 5.0
 
 
+def test_toxicity_follows_the_share_of_labels_in_small_samples(spark):
+    """Made-up rows: one in ten is toxic; most toxic texts and a few clean ones hold the same word."""
+    rows = [(i, f"plain words {i % 7} " + ("grobnik" if i % 100 < 8 or i % 100 == 50 else "here"), int(i % 100 < 10)) for i in range(3000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = labelled.drop("toxic"), labelled.drop("text")
+    for sample_rows in (6000, 400):
+        scores = score_toxicity(docs, fit_toxicity(docs, labels, sample_rows=sample_rows)).toPandas().score
+        assert abs(scores.mean() - 0.1) < 0.02
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet")
