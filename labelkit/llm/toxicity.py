@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Container
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -60,6 +61,13 @@ def terms_of(folded: str, stems: range = range(3, 8)) -> set[str]:
     return found
 
 
+def phrases_of(folded: str, entries: Container[str]) -> set[str]:
+    """Two-word phrases of a text in which at least one word is, or begins with, one of the entries."""
+    words = [w if len(w) <= 40 else "" for w in folded.split(" ")]
+    matched = {w for w in set(words) if w and any(f" {w} "[:n] in entries for n in range(2, len(w) + 3))}
+    return {f" {a} {b} " for a, b in zip(words, words[1:]) if a and b and (a in matched or b in matched)}
+
+
 @dataclass
 class ToxicityModel:
     """Entries with weights, exception phrases and the calibration (bias and one factor per feature)."""
@@ -112,14 +120,14 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
-def _count_terms(rows: DataFrame) -> DataFrame:
-    """(term, toxic, clean): documents of each label that contain a candidate entry, summed per batch."""
+def _count_terms(rows: DataFrame, find: Callable[[str], set[str]]) -> DataFrame:
+    """(term, toxic, clean): documents of each label in whose folded text ``find`` sees a term, summed per batch."""
 
     def count(batches):
         for batch in batches:
             seen = (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                seen[toxic].update(terms_of(fold(text or "")))
+                seen[toxic].update(find(fold(text or "")))
             terms = list(seen[0].keys() | seen[1].keys())
             yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array([seen[1][t] for t in terms], pa.int64()),
                                               pa.array([seen[0][t] for t in terms], pa.int64())], names=["term", "toxic", "clean"])
@@ -150,8 +158,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     ``sample_rows`` labelled rows are used, half for each label, chosen by a hash of the id; scores still
     follow the share of toxic rows among all labels, as each used row stands for its part of them. Words and
     word beginnings that at least ``least_documents`` toxic documents use, ``exp(least_odds)`` times
-    as often as clean ones, become entries, the ``entries`` strongest at most. With no toxic or no
-    clean document, every text scores low.
+    as often as clean ones, become entries, the ``entries`` strongest at most. Longer words and two-word
+    phrases around an entry that clean documents use become exceptions. With no toxic or no clean
+    document, every text scores low.
     """
     wanted = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("toxic"))
     half = sample_rows // 2
@@ -165,7 +174,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         if len(size) < 2:
             return ToxicityModel()
         rate = lambda side, n: (F.col(side) + 0.5) / float(size[n] + 1)
-        counted = _count_terms(rows).withColumn("odds", F.log(rate("toxic", 1) / rate("clean", 0)))
+        odds = F.log(rate("toxic", 1) / rate("clean", 0))
+        counted = _count_terms(rows, terms_of).withColumn("odds", odds)
         counted = counted.where(F.col("toxic") + F.col("clean") >= 3).persist()
         strong = (counted.where((F.col("toxic") >= least_documents) & (F.col("odds") >= least_odds))
                   .orderBy(F.desc(F.col("odds") * F.sqrt("toxic")), "term").limit(entries).collect())
@@ -177,12 +187,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         chosen = {r["term"]: float(r["odds"]) for r in strong if r["toxic"] > 1.2 * longer.get(r["term"], 0)}
         stems = [t for t in chosen if not t.endswith(" ")]
         exceptions = []
+        if chosen:
+            phrases = _count_terms(rows, lambda folded: phrases_of(folded, chosen)).where((F.col("clean") >= 3) & (odds < 1.0))
+            exceptions += [r["term"] for r in phrases.orderBy(F.desc("clean"), "term").limit(entries).collect()]
         if stems:
             inside = F.lit(False)
             for size_of in sorted({len(t) for t in stems}):
                 inside = inside | F.substring("term", 1, size_of).isin([t for t in stems if len(t) == size_of])
             harmless = counted.where(F.col("term").endswith(" ") & (F.col("clean") >= 3) & (F.col("odds") < 1.0) & inside)
-            exceptions = [r["term"] for r in harmless.orderBy(F.desc("clean"), "term").limit(entries).collect() if r["term"] not in chosen]
+            exceptions += [r["term"] for r in harmless.orderBy(F.desc("clean"), "term").limit(entries).collect() if r["term"] not in chosen]
         model = ToxicityModel(chosen, exceptions)
 
         def measure(batches):

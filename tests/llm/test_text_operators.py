@@ -194,6 +194,14 @@ def test_toxicity_follows_the_share_of_labels_in_small_samples(spark):
         assert abs(scores.mean() - 0.1) < 0.02
 
 
+def test_harmless_phrases_are_learned(spark):
+    """Made-up rows: a word that is toxic but for one fixed phrase."""
+    rows = [(i, f"you {'grobnik' if i % 4 == 0 else 'grobnik fish' if i % 40 == 1 else 'friend'} number {i % 9}", int(i % 4 == 0)) for i in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
+    assert model.score("a grobnik fish") == model.score("a friend") < 0.3 < model.score("a grobnik")
+
+
 def test_toxicity_on_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = spark.read.parquet(f"{root}/labels.parquet")
