@@ -7,7 +7,7 @@ the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.llm.exact_dedup import exact_duplicates
@@ -25,16 +25,35 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return drop_toxic(docs, fit_toxicity(docs, labels.where(id_remainder(4) != 2)), threshold=0.3)
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a unique ``row_key``, as a written table, so that every read sees the same keys."""
+    path = run_folder(spark, "keyed-rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def keep_first(keyed: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One row of each group: the first by ``order``, then by id, where rows without id come last.
+
+    ``groups`` has a ``row_key`` and the ``group`` of every row.
+    """
+    place = F.struct(*order, F.col("doc_id").isNull(), "doc_id", "row_key")
+    first = keyed.select("row_key", place.alias("place")).join(groups, "row_key").groupBy("group").agg(F.min("place")["row_key"].alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").drop("row_key")
+
+
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of texts that are equal up to blanks."""
-    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row, the one with the longest text, of each group of texts that are equal up to blanks."""
+    keyed = with_row_keys(spark, docs)
+    groups = exact_duplicates(keyed, id_col="row_key").select("row_key", F.col("keep_id").alias("group"))
+    return keep_first(keyed, groups, -F.length(F.coalesce("text", F.lit(""))))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of nearly equal texts."""
-    dropped = near_duplicates(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep one row, the one with the smallest id, of each group of nearly equal texts."""
+    keyed = with_row_keys(spark, docs)
+    groups = near_duplicates(keyed, id_col="row_key").select("row_key", F.col("component_id").alias("group"))
+    return keep_first(keyed, groups)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -216,6 +216,16 @@ def test_document_probability(spark, small):
     assert ((got.doc_id.map(lambda i: zlib.crc32(str(i).encode()) % 7) == 2) == got.held_out).all()
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_exact_copies, corpus_pipeline.remove_near_copies])
+def test_copies_are_dropped_row_by_row(spark, stage):
+    """Made-up rows: a repeated row, copies with and without id, and one id with two texts."""
+    text = {k: " ".join(f"{k}{i}" for i in range(20)) for k in "abcd"}
+    rows = [(5, text["a"]), (5, text["a"]), (None, text["b"]), (None, text["b"]), (None, text["c"]), (4, text["c"]), (3, text["c"]), (4, text["d"])]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((r.text[0], r.doc_id) for r in kept.collect()) == [("a", 5), ("b", None), ("c", 3), ("d", 4)]
+
+
 def test_pipeline(spark, odd):
     packed = corpus_pipeline.run(spark, odd).toPandas()
     assert 600 < packed.doc_id.nunique() < 1000 and packed.groupby("sequence_id").length.sum().max() <= 4096
