@@ -202,6 +202,17 @@ def rarest(found: np.ndarray, often: np.ndarray, counts: np.ndarray, similarity:
     return found[:size]
 
 
+def entries_between(places: np.ndarray, of: np.ndarray, low: int, high: int, n: int) -> np.ndarray:
+    """The sets low .. high - 1 in the lists ``of``, found by position without reading other entries.
+
+    ``places`` has list number * ``n`` + set number of every entry, in order.
+    """
+    first = np.searchsorted(places, of * n + low)
+    length = np.searchsorted(places, of * n + high) - first
+    steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
+    return places[np.repeat(first, length) + steps] - np.repeat(of * n, length)
+
+
 def block_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """(id, smaller id) pairs that connect all sets of a block whose similarity is ``percent`` or more."""
     sizes = np.array([len(s) for s in sets])
@@ -210,18 +221,11 @@ def block_links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[t
     _, which = np.unique(np.concatenate(sets), return_inverse=True)
     cuts = np.append(0, np.cumsum(sizes))
     shingles = [which[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-    by_list = np.argsort(which, kind="stable")
-    lists = np.repeat(np.arange(len(sets)), sizes)[by_list]  # set numbers of each shingle, by size
-    begin = np.append(0, np.cumsum(np.bincount(which)))
+    places = np.sort(which * len(sets) + np.repeat(np.arange(len(sets)), sizes))  # inverted lists, each by set size
 
     def overlaps(of: np.ndarray, low: int, high: int) -> np.ndarray:
         """Sets low .. high - 1: how many of these shingles each holds."""
-        length = begin[of + 1] - begin[of]
-        of = of[length > 0]
-        length = begin[of + 1] - begin[of]
-        steps = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-        held = lists[np.repeat(begin[of], length) + steps]
-        return np.bincount(held[(held >= low) & (held < high)] - low, minlength=high - low)
+        return np.bincount(entries_between(places, of, low, high, len(sets)) - low, minlength=high - low)
 
     root = np.arange(len(sets))
 

@@ -12,7 +12,7 @@ import corpus_pipeline
 from labelkit.llm import queries
 from labelkit.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from labelkit.llm.lattice import lattice_of
-from labelkit.llm.near_dedup import block_links, near_duplicates, shingle_sets
+from labelkit.llm.near_dedup import block_links, entries_between, near_duplicates, shingle_sets
 from labelkit.llm.nearest import NEAREST_VECTORS_SQL, nearest_vectors
 from labelkit.llm.packing import encode, fullest_set, pack_pieces, plan_windows
 from labelkit.llm.personal_data import find_spans, mask_spans
@@ -92,6 +92,13 @@ def test_block_links_equal_all_pairs():
     assert [links.get(i, i) for i in range(len(sets))] == [find(i) for i in range(len(sets))]
 
 
+def test_lists_are_read_within_the_window_only():
+    lists = [[0, 1, 4, 9], [2, 3], [1, 5, 6]]
+    places = np.array([10 * i + s for i, held in enumerate(lists) for s in held])
+    assert entries_between(places, np.array([0, 2]), 1, 6, 10).tolist() == [1, 4, 1, 5]
+    assert entries_between(places, np.array([1]), 4, 10, 10).tolist() == []
+
+
 def test_shingles_ignore_case_and_kind_of_blank():
     one, two, none = shingle_sets(pa.array(["A b c d e f", "a\tB\nc  d e f ", None]))
     assert one.tolist() == two.tolist() and len(one) == 2 and len(none) == 0
