@@ -12,6 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelkit.llm.alignment import align_tokenizers
+from labelkit.llm.byte_pairs import decode_texts, encode_texts
 from labelkit.llm.exact_dedup import exact_duplicates
 from labelkit.llm.language_model import score_documents
 from labelkit.llm.lattice import encode_documents
@@ -122,3 +124,17 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return records.join(originals, "refers_to", "left").select(
         F.col("capture_id").alias("page_id"), F.coalesce("full_bytes", "stored_bytes").alias("payload_bytes"),
         F.coalesce("full_digest", "stored_digest").alias("payload_digest"), "record_type", F.col("original").alias("refers_to"))
+
+
+def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut every document, and how usual its pairs of overlapping tokens are."""
+    aligned = align_tokenizers(read_documents(spark, root), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_level_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded with a byte-level vocabulary and decoded again, as digests."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    decoded = decode_texts(encode_texts(read_documents(spark, root), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
