@@ -22,6 +22,7 @@ from labelkit.llm.nearest import nearest_vectors, scaled_vector
 from labelkit.llm.packing import pack_pieces, token_pieces
 from labelkit.llm.personal_data import find_personal_data
 from labelkit.llm.sharding import interleaved_shards
+from labelkit.llm.source_divergence import source_divergence
 from labelkit.llm.toxicity import fit_toxicity, score_toxicity
 from labelkit.llm.warc import base32_digest, read_archives, write_archives
 from labelkit.session import run_folder
@@ -126,6 +127,11 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("full_digest", "stored_digest").alias("payload_digest"), "record_type", F.col("original").alias("refers_to"))
 
 
+def source_word_use(spark: SparkSession, root: str) -> DataFrame:
+    """Which sources of a language differ most in their words, and which words mark each source."""
+    return source_divergence(read_documents(spark, root))
+
+
 def tokenizer_alignment(spark: SparkSession, root: str) -> DataFrame:
     """How a byte-level and a piece vocabulary cut every document, and how usual its pairs of overlapping tokens are."""
     aligned = align_tokenizers(read_documents(spark, root), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))

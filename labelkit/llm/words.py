@@ -74,9 +74,12 @@ def gather(begin: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + length, length)
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Byte start and end of every word, and the index of the first word of each row (one more at the end)."""
-    inside = _is_word[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, in_word: np.ndarray = _is_word) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte start and end of every word, and the index of the first word of each row (one more at the end).
+
+    ``in_word`` tells for each byte whether words hold it.
+    """
+    inside = in_word[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
