@@ -51,8 +51,8 @@ def prefix_positions(
     A plain ``row_number()`` over the whole table runs in one task. Here rows are cut into 2^bits
     contiguous hash ranges; a small per-range table gives each range its offset (a running sum over
     at most groups x 2^bits rows) and ``row_number()`` runs inside each range. A hot group is split
-    across its ranges as well. ``sums`` maps integer columns to names for their inclusive running
-    sums in the same order (``weight_col``/``cum_col`` is the one-column form). The result does not
+    across its ranges as well. ``sums`` maps integer columns to names for their running
+    sums up to and including the row, in the same order (``weight_col``/``cum_col`` is the one-column form). The result does not
     depend on ``bits``.
     """
     sums = dict(sums or {})

@@ -62,9 +62,12 @@ def passes(p: Column, threshold) -> Column:
 
 
 def average_views(long: DataFrame, value_col: str = "probability") -> DataFrame:
-    """Mean over each (image, model)'s distinct views; a view not listing a class contributes 0."""
+    """Mean over each (image, model)'s distinct views; a view not listing a class contributes 0.
+
+    Build ``long`` with ``keep_empty``, so that views that list no class at all count as well.
+    """
     views = long.groupBy("image_id", "model_id").agg(F.count_distinct("view").alias("__views"))
-    sums = long.groupBy("image_id", "model_id", "label_code").agg(F.sum(value_col).alias("__sum"))
+    sums = long.filter(F.col("label_code").isNotNull()).groupBy("image_id", "model_id", "label_code").agg(F.sum(value_col).alias("__sum"))
     return (sums.join(views, ["image_id", "model_id"])
             .select("image_id", "model_id", "label_code", (F.col("__sum") / F.col("__views")).alias(value_col)))
 

@@ -33,7 +33,7 @@ def softmax_probabilities(spark: SparkSession, root: str) -> DataFrame:
 def average_views(spark: SparkSession, root: str) -> DataFrame:
     """Softmax probabilities averaged over each model's views; stored by model for ensembling."""
     rows = sc.distinct_score_rows(DataSet(spark, root).model_logits)
-    averaged = sc.average_views(sc.long_scores(rows, "softmax"))
+    averaged = sc.average_views(sc.long_scores(rows, "softmax", keep_empty=True))
     store = ScoreStore(spark, f"{run_folder(spark, 'average_views')}/scores")
     store.store(averaged)
     return store.load().select("image_id", "model_id", "label_code", "probability")
@@ -68,10 +68,10 @@ def predict_submission(spark: SparkSession, root: str, model: str = PREDICT_MODE
     tuned = spark.read.parquet(f"{folder}/threshold")
     rows = ev.rows.filter(F.col("model_id") == model)
     store = ScoreStore(spark, f"{folder}/scores")
-    store.store(sc.average_views(sc.long_scores(rows, "softmax")))
+    store.store(sc.average_views(sc.long_scores(rows, "softmax", keep_empty=True)))
     averaged = store.load([model])
     template = ev.ds.sample_submission
-    checked = sc.require_models(template, averaged, [model])
+    checked = sc.require_models(template, rows, [model])
     keep = sc.passes(F.col("probability"), F.col("threshold"))
     decoded = sc.decode_labels(averaged.crossJoin(F.broadcast(tuned.select("threshold"))), ev.ranked, keep, ["image_id"])
     out = submission_rows(checked, decoded)
@@ -85,9 +85,9 @@ def ensemble_submission(spark: SparkSession, root: str, models: list[str] = ENSE
         raise ValueError("an ensemble needs a threshold")
     ev = Evaluation(spark, root)
     rows = ev.rows.filter(F.col("model_id").isin(models))
-    per_model = sc.average_views(sc.long_scores(rows, "sigmoid"))
+    per_model = sc.average_views(sc.long_scores(rows, "sigmoid", keep_empty=True))
     template = ev.ds.sample_submission
-    checked = sc.require_models(template, per_model, models)
+    checked = sc.require_models(template, rows, models)
     mean = sc.ensemble_mean(per_model, models)
     decoded = sc.decode_labels(mean, ev.ranked, sc.passes(F.col("probability"), threshold), ["image_id"])
     out = submission_rows(checked, decoded)
@@ -137,7 +137,7 @@ def merge_shard_predictions(spark: SparkSession, root: str, model: str = PREDICT
     """Predictions of two class-range shards merged into one label list per image."""
     ev = Evaluation(spark, root)
     rows = ev.rows.filter((F.col("model_id") == model) & (F.col("view") == 0))
-    long = sc.long_scores(rows, "sigmoid")
+    long = sc.long_scores(rows, "sigmoid", keep_empty=True)
 
     def shard(lo: int, hi: int) -> DataFrame:
         ranked = ev.ranked.filter((F.col("class_idx") >= lo) & (F.col("class_idx") < hi))

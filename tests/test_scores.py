@@ -27,6 +27,13 @@ def test_decode_keeps_images_without_labels(spark):
     assert got == {"i1": ["a", "b"], "i2": [], "i3": []}
 
 
+def test_view_average_counts_views_that_list_no_class(spark):
+    rows = spark.createDataFrame([("i", "m", 0, ["a"], [0.0]), ("i", "m", 1, [], []), ("j", "m", 0, [], [])],
+                                 "image_id string, model_id string, view int, label_codes array<string>, logits array<float>")
+    got = [(r.image_id, r.label_code, r.probability) for r in sc.average_views(sc.long_scores(rows, keep_empty=True)).collect()]
+    assert got == [("i", "a", 0.25)]
+
+
 def test_view_average_counts_missing_as_zero(spark):
     long = spark.createDataFrame([("i", "m", 0, "a", 0.6), ("i", "m", 1, "a", 0.2), ("i", "m", 1, "b", 0.4)],
                                  "image_id string, model_id string, view int, label_code string, probability double")
