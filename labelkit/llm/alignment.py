@@ -12,20 +12,21 @@ import os
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import accumulate, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelkit.llm.frequent import most_frequent
 from labelkit.llm.words import gather, row_runs, text_bytes
 from labelkit.session import run_folder
 
 # Bytes of text whose words are collected and aligned together, and of text that is then put together from
 # them at once; both bound the working memory, never the result.
-_RUN, _PART = 16 << 20, 4 << 20
+_RUN, _PART = 6 << 20, 2 << 20
 PIECE_BITS = 20  # a pair is one number: the id in the byte-level vocabulary, then this many bits for the piece
 _ALIGNED = ("digest string, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
             "pairs array<long>, times array<int>")
@@ -186,14 +187,6 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(most), "a").select("pair", "docs", (F.col("docs") == F.col("most")).cast("int").alias("best"))
 
 
-def _frequent(counts: DataFrame, limit: int) -> Column:
-    """Which pairs are so frequent that there are no more than ``limit`` of them."""
-    level = F.floor(F.log2("docs"))
-    sizes = {r["level"]: r["count"] for r in counts.groupBy(level.alias("level")).count().collect()}
-    held = dict(zip(sorted(sizes, reverse=True), accumulate(sizes[k] for k in sorted(sizes, reverse=True))))
-    return level >= min((k for k, n in held.items() if n <= limit), default=64)
-
-
 def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_id", text_col: str = "text",
                      frequent_pairs: int = 1 << 18) -> DataFrame:
     """Per document, how the tokens of two vocabularies overlap in a blank followed by its text.
@@ -217,7 +210,7 @@ def align_tokenizers(docs: DataFrame, byte_file: str, piece_file: str, id_col: s
     pair_counts(aligned).write.parquet(f"{path}/counts")
     counts = spark.read.parquet(f"{path}/counts")
 
-    frequent = _frequent(counts, frequent_pairs)
+    frequent = most_frequent(counts, "docs", frequent_pairs)
     near = F.broadcast(counts.where(frequent))  # frequent_pairs rows at most
     links = aligned.select("text_no", F.explode(F.arrays_zip("pairs", "times")).alias("l")).select("text_no", "l.pairs", "l.times").toDF("text_no", "pair", "times")
     sums = [F.sum(F.col("times") * F.col(c)).alias(c) for c in ("docs", "best")]

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from labelkit.llm.words import gather, row_runs, text_bytes
 
-_RUN = 4 << 20  # bytes of text cut and merged together; bounds the working memory, never the result
-_CACHED_SLICES = 1_000_000
+_RUN = 2 << 20  # bytes of text cut and merged together; bounds the working memory, never the result
+_CACHED_SLICES = 200_000
 _LONG = 256  # longer slices are merged one by one
 
 # What the automaton has just read. A token begins at the next character unless a rule goes on.

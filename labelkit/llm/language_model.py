@@ -15,9 +15,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelkit.llm.frequent import most_frequent
 from labelkit.llm.lattice import PieceLattice
 from labelkit.llm.words import row_runs, text_bytes, word_hashes, word_spans
 from labelkit.session import run_folder
@@ -83,8 +85,7 @@ def score_documents(docs: DataFrame, train: Column, model_file: str, id_col: str
     a token's count c in the rows where ``train`` holds, N tokens and V different ones there; n_known
     counts tokens with c > 0. ``score`` is the log10 probability of the text under the subword model.
 
-    Null texts count as empty: one end token. Rows that share an id are scored as one text with
-    several ends. ``frequent`` only sets how many words travel with the tasks, not the result.
+    Null texts count as empty: one end token. Rows that repeat an id, or have none, are each scored. ``frequent`` only sets how many words travel with the tasks, not the result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
@@ -108,10 +109,12 @@ def score_documents(docs: DataFrame, train: Column, model_file: str, id_col: str
     values = run_folder(spark, "word-scores")
     words.mapInArrow(value, "word long, n long, score double").write.parquet(values)
     values = spark.read.parquet(values)
-    top = values.orderBy(F.desc("n"), "word").limit(frequent).toPandas().sort_values("word")  # ``frequent`` rows at most
+    top = values.where(most_frequent(values, "n", frequent)).toPandas().sort_values("word")  # ``frequent`` rows at most
     top_words, top_n, top_score = (top[c].to_numpy() for c in ("word", "n", "score"))
 
     def look_up(batches):
+        # Rows are numbered as they are written, so that all later reads see the same numbers.
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for at, end, data, bounds in _slices(batch.select(["text", "id"])):
                 starts, ends_at, first = word_spans(data, bounds)
@@ -121,12 +124,13 @@ def score_documents(docs: DataFrame, train: Column, model_file: str, id_col: str
                 here = top_words[place] == keys if len(top_words) else np.zeros(len(keys), bool)
                 place, owner = place[here], rows[here]
                 total = lambda weights: np.bincount(owner, weights, end - at)
-                ids = batch.column(1).slice(at, end - at)
+                keys_of = pa.array(np.arange(row, row + end - at))
+                row += end - at
                 none = pa.nulls(end - at, pa.int64())
                 yield pa.RecordBatch.from_arrays([
-                    ids, none, pa.array(np.diff(first) + 1), pa.array((total(top_n[place] > 0) + (ends > 0)).astype(np.int64)),
+                    keys_of, batch.column(1).slice(at, end - at), none, pa.array(np.diff(first) + 1), pa.array((total(top_n[place] > 0) + (ends > 0)).astype(np.int64)),
                     pa.array(total(np.log10(top_n[place] + 1.0)) + math.log10(ends + 1)), pa.array(total(top_score[place]) + end_score)],
-                    names=["id", "word", "n_tokens", "n_known", "base", "score"])
+                    names=["row", "id", "word", "n_tokens", "n_known", "base", "score"])
                 pairs = np.stack([rows[~here], keys[~here]])
                 pairs = pairs[:, np.lexsort(pairs)]
                 new = np.ones(pairs.shape[1], bool)
@@ -134,17 +138,17 @@ def score_documents(docs: DataFrame, train: Column, model_file: str, id_col: str
                 begin = np.flatnonzero(new)
                 zero = pa.array(np.zeros(len(begin)))
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(pairs[0, begin])), pa.array(pairs[1, begin]), pa.array(np.diff(np.append(begin, len(new)))),
-                    pa.array(np.zeros(len(begin), np.int64)), zero, zero], names=["id", "word", "n_tokens", "n_known", "base", "score"])
+                    keys_of.take(pa.array(pairs[0, begin])), pa.nulls(len(begin), pa.int64()), pa.array(pairs[1, begin]), pa.array(np.diff(np.append(begin, len(new)))),
+                    pa.array(np.zeros(len(begin), np.int64)), zero, zero], names=["row", "id", "word", "n_tokens", "n_known", "base", "score"])
 
     found = run_folder(spark, "word-uses")
-    texts.select("text", "id").mapInArrow(look_up, "id long, word long, n_tokens long, n_known long, base double, score double").write.parquet(found)
+    texts.select("text", "id").mapInArrow(look_up, "row long, id long, word long, n_tokens long, n_known long, base double, score double").write.parquet(found)
     found = spark.read.parquet(found)
-    used = found.where("word IS NOT NULL").select("id", "word", F.col("n_tokens").alias("uses"))
+    used = found.where("word IS NOT NULL").select("row", "word", F.col("n_tokens").alias("uses"))
     rest = used.join(values, "word").select(
-        "id", F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("n") > 0, F.col("uses")).otherwise(0).cast("long").alias("n_known"),
+        "row", F.lit(None).cast("long").alias("id"), F.lit(0).cast("long").alias("n_tokens"), F.when(F.col("n") > 0, F.col("uses")).otherwise(0).cast("long").alias("n_known"),
         (F.col("uses") * F.log10(F.col("n") + 1.0)).alias("base"), (F.col("uses") * F.col("score")).alias("score"))
-    return (found.where("word IS NULL").drop("word").unionByName(rest).groupBy("id")
-            .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
+    return (found.where("word IS NULL").drop("word").unionByName(rest).groupBy("row")
+            .agg(F.max("id").alias("id"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score"))
             .select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(train_tokens).cast("long").alias("train_tokens"),
                     (F.col("base") + F.col("n_tokens") * unseen).alias("base_score"), "score"))

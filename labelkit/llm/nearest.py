@@ -98,7 +98,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, bits: i
     """The k vectors with the largest inner product for each query: query_id, rank (from 1), the id, score.
 
     Both inputs have an id and an array of longs. Ties go to the smaller id; a vector is never its own
-    answer; with fewer vectors than k, all are returned. Rows with a null id or vector take no part.
+    answer; with fewer vectors than k, all are returned. Rows with a null id or vector take no part; a query row that
+    repeats is answered once.
     Vectors of unequal length are compared as if the shorter ended in zeros. Scores must fit 64 bits.
 
     The query set meets all vectors in blocks: every block of vectors goes once to each group of
@@ -109,7 +110,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, bits: i
     path = run_folder(spark, "vector-file")
     write_vector_file(vectors.where(usable).select(F.col(id_col).cast("long"), vector_col), path, bits)
     blocks = spark.read.parquet(path)
-    asked = queries.where(usable).select(F.col(id_col).cast("long").alias("query_id"), F.col(vector_col).alias("query"))
+    asked = queries.where(usable).select(F.col(id_col).cast("long").alias("query_id"), F.col(vector_col).alias("query")).dropDuplicates()
     groups = max(1, math.ceil(asked.count() / query_rows))
     slices = max(1, math.ceil(blocks.count() / 4))
     grouped = (asked.groupBy(F.pmod(F.xxhash64("query_id"), F.lit(groups)).cast("int").alias("query_group"))
@@ -141,8 +142,8 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, bits: i
                 dims = row["dims"].as_py()
                 read = lambda name, kind: np.frombuffer(row[name].as_py(), kind)
                 search_block(matrix, ids, best, {
-                    "ids": read("ids", np.int64), "exact": read("vectors", np.int64).reshape(-1, dims), "low": read("low", np.int64),
-                    "width": read("width", np.int64), "cells": read("cells", np.uint8).reshape(-1, dims)}, k)
+                    "ids": read("ids", np.int64), "exact": read("vectors", np.int64).reshape(len(row["ids"].as_py()) // 8, dims), "low": read("low", np.int64),
+                    "width": read("width", np.int64), "cells": read("cells", np.uint8).reshape(len(row["ids"].as_py()) // 8, dims)}, k)
         if best:
             yield found()
 

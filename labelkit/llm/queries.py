@@ -119,12 +119,15 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     table = run_folder(spark, "archive-records")
     records.write.parquet(table)
     records = spark.read.parquet(table)
-    originals = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), F.col("capture_id").alias("original"), F.col("stored_bytes").alias("full_bytes"),
-        F.col("stored_digest").alias("full_digest")).dropDuplicates(["refers_to"])
-    return records.join(originals, "refers_to", "left").select(
-        F.col("capture_id").alias("page_id"), F.coalesce("full_bytes", "stored_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "stored_digest").alias("payload_digest"), "record_type", F.col("original").alias("refers_to"))
+    responses = records.where("record_type = 'response'")
+    originals = responses.select("record_id", F.col("capture_id").alias("original"), "stored_bytes", "stored_digest").dropDuplicates(["record_id"])
+    own = responses.select(F.col("capture_id").alias("page_id"), F.col("stored_bytes").alias("payload_bytes"), F.col("stored_digest").alias("payload_digest"),
+                           "record_type", F.lit(None).cast("long").alias("refers_to"))
+    # Only revisits name another record, so only they are joined.
+    revisits = records.where("record_type = 'revisit'").select("capture_id", "record_type", F.col("refers_to").alias("record_id"))
+    return own.unionByName(revisits.join(originals, "record_id", "left").select(
+        F.col("capture_id").alias("page_id"), F.col("stored_bytes").alias("payload_bytes"), F.col("stored_digest").alias("payload_digest"),
+        "record_type", F.col("original").alias("refers_to")))
 
 
 def source_word_use(spark: SparkSession, root: str) -> DataFrame:

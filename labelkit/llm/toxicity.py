@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Callable, Container
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -21,6 +21,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+from labelkit.llm.words import row_runs, text_bytes
+
+_RUN = 4 << 20  # bytes of text that a worker reads at once
 
 # Letters of other alphabets that look like Latin ones, and signs used in their place.
 LOOKALIKES = {
@@ -55,16 +60,16 @@ def terms_of(folded: str, stems: range = range(3, 8)) -> set[str]:
     """Candidate lexicon entries of a text: each word, and its first 3 to 7 letters with an open end."""
     found = set()
     for word in set(folded.split()):
-        if len(word) <= 40:
-            found.add(f" {word} ")
-            found.update(f" {word[:n]}" for n in stems if n < len(word))
+        found.add(f" {word} ")
+        found.update(f" {word[:n]}" for n in stems if n < len(word))
     return found
 
 
-def phrases_of(folded: str, entries: Container[str]) -> set[str]:
+def phrases_of(folded: str, entries: Collection[str]) -> set[str]:
     """Two-word phrases of a text in which at least one word is, or begins with, one of the entries."""
-    words = [w if len(w) <= 40 else "" for w in folded.split(" ")]
-    matched = {w for w in set(words) if w and any(f" {w} "[:n] in entries for n in range(2, len(w) + 3))}
+    words = folded.split(" ")
+    longest = max(map(len, entries), default=0)
+    matched = {w for w in set(words) if w and any(f" {w} "[:n] in entries for n in range(2, min(len(w) + 2, longest) + 1))}
     return {f" {a} {b} " for a, b in zip(words, words[1:]) if a and b and (a in matched or b in matched)}
 
 
@@ -120,11 +125,18 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
+def _small(batches: Iterable[pa.RecordBatch], text_at: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few MB of text, so that a worker holds little at a time."""
+    for batch in batches:
+        for first, last in row_runs(text_bytes(batch.column(text_at))[1], _RUN):
+            yield batch.slice(first, last - first)
+
+
 def _count_terms(rows: DataFrame, find: Callable[[str], set[str]]) -> DataFrame:
     """(term, toxic, clean): documents of each label in whose folded text ``find`` sees a term, summed per batch."""
 
     def count(batches):
-        for batch in batches:
+        for batch in _small(batches):
             seen = (Counter(), Counter())
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 seen[toxic].update(find(fold(text or "")))
@@ -199,7 +211,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         model = ToxicityModel(chosen, exceptions)
 
         def measure(batches):
-            for batch in batches:
+            for batch in _small(batches):
                 found = [model.features(t or "") for t in batch.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.float64()) for c in zip(*found)], batch.column(1).cast(pa.float64())],
                                                  names=["total", "rate", "heaviest", "toxic"]) if found else pa.RecordBatch.from_pydict(
@@ -222,7 +234,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     Null texts score like empty ones, which is the model's base rate. Other columns are ignored.
     """
     def score(batches):
-        for batch in batches:
+        for batch in _small(batches, text_at=1):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([model.score(t or "") for t in batch.column(1).to_pylist()], pa.float64())],
                                              names=["id", "score"])
 
@@ -230,11 +242,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text_col: str = "text") -> DataFrame:
-    """The input rows, with all columns, whose text scores below ``threshold``."""
-    place = docs.columns.index(text_col)
-
-    def keep(batches):
-        for batch in batches:
-            yield batch.filter(pa.array([model.score(t or "") < threshold for t in batch.column(place).to_pylist()], pa.bool_()))
+    """The input rows, with all columns, whose text scores below ``threshold``. Only the texts leave the JVM."""
+    @F.pandas_udf(BooleanType())
+    def harmless(texts):
+        return texts.map(lambda t: model.score(t or "") < threshold).astype(bool)
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.where(harmless(F.col(text_col)))

@@ -68,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     header = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
         line("WARC-Record-ID", _record_id(F.col("capture_id"), F.col("payload_digest"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", clean), F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), base32_digest(F.col("payload_digest")))),
         F.when(again, F.concat(line("WARC-Profile", F.lit(PROFILE)),
