@@ -75,6 +75,32 @@ class PieceLattice:
             reached.append(top if len(ways) == 1 else top + math.log10(sum(10 ** (w - top) for w in ways)))
         return reached[-1]
 
+    def best_cut(self, unit: str) -> tuple[float, tuple[int, ...], float]:
+        """Score and ids of a unit's best segmentation, and how much the second best scores less.
+
+        One forward pass keeps the two best scores to every position, so most units need no search.
+        """
+        best, second, last = [0.0], [-math.inf], [None]
+        for ends in self._arcs(unit)[1:]:
+            top, next_best, used = -math.inf, -math.inf, None
+            for arc in ends:
+                score = best[arc[0]] + arc[1]
+                if score > top:
+                    top, next_best, used = score, top, arc
+                elif score > next_best:
+                    next_best = score
+                score = second[arc[0]] + arc[1]
+                if score > next_best:
+                    next_best = score
+            best.append(top)
+            second.append(next_best)
+            last.append(used)
+        at, parts = len(unit), []
+        while at:
+            at, _, ids = last[at]
+            parts.append(ids)
+        return best[-1], tuple(i for ids in reversed(parts) for i in ids), best[-1] - second[-1]
+
     def best_cuts(self, unit: str, n: int) -> tuple[tuple[float, tuple[int, ...]], ...]:
         """The n best (score, ids) of a unit, best first.
 
@@ -107,7 +133,7 @@ class PieceLattice:
 
         A text gets a blank in front, as the vocabulary's words have one. Each different unit is cut
         once, and a text's best result joins the best cuts of its units. A worse one changes some
-        units, and only the n - 1 units that lose least can be among them.
+        units, and only the n - 1 units that lose least can be among them: those alone are searched.
         """
         data, bounds = text_bytes(pc.if_else(pc.equal(pc.binary_length(texts), 0), "", pc.binary_join_element_wise("", texts, " ")))
         # A unit begins at a blank that no blank precedes; every text begins with one.
@@ -123,32 +149,33 @@ class PieceLattice:
             self.known = {u: self.known[u] for u in different if u in self.known}
         for unit in different:
             if unit not in self.known:
-                self.known[unit] = self.best_cuts(unit, n)
+                self.known[unit] = self.best_cut(unit)
         cuts = [self.known[unit] for unit in different]
-        table = np.fromiter((i for c in cuts for i in c[0][1]), np.uint32)
-        size = np.fromiter((len(c[0][1]) for c in cuts), np.int64, len(cuts))
-        top = np.fromiter((c[0][0] for c in cuts), np.float64, len(cuts))
-        loss = np.fromiter((c[0][0] - c[1][0] if len(c) > 1 else np.inf for c in cuts), np.float64, len(cuts))
+        table = np.fromiter((i for c in cuts for i in c[1]), np.uint32)
+        size = np.fromiter((len(c[1]) for c in cuts), np.int64, len(cuts))
+        top = np.fromiter((c[0] for c in cuts), np.float64, len(cuts))
+        loss = np.fromiter((c[2] for c in cuts), np.float64, len(cuts))
         which = units.indices.to_numpy(zero_copy_only=False)
         ids = table[gather((np.cumsum(size) - size)[which], size[which])]
         ends = np.append(0, np.cumsum(size[which]))
         rows = np.searchsorted(starts, bounds)
         for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
             used, best = which[a:b], ids[ends[a]:ends[b]]
-            results = [(0.0, ())]
+            results, others = [(0.0, ())], {}
             if n > 1 and b > a:
                 losses = loss[used]
                 least = np.flatnonzero(losses <= np.partition(losses, min(n, b - a) - 1)[min(n, b - a) - 1])
                 least = least[np.argsort(losses[least], kind="stable")][:n - 1]
                 for i in least[np.isfinite(losses[least])].tolist():
-                    own = cuts[used[i]]
+                    score, ids_of, _ = cuts[used[i]]
+                    own = others[i] = [(score, ids_of), *[c for c in self.best_cuts(different[used[i]], n) if c[1] != ids_of][:n - 1]]
                     results = heapq.nsmallest(n, ((lost + own[0][0] - score, changed + ((i, k),) if k else changed)
                                                   for lost, changed in results for k, (score, _) in enumerate(own)))
             total, found = float(top[used].sum()), []
             for lost, changed in results:
                 parts, at = [], 0
                 for i, k in sorted(changed):
-                    parts += [best[at:ends[a + i] - ends[a]], np.array(cuts[used[i]][k][1], np.uint32)]
+                    parts += [best[at:ends[a + i] - ends[a]], np.array(others[i][k][1], np.uint32)]
                     at = ends[a + i + 1] - ends[a]
                 found.append((total - lost, np.concatenate([*parts, best[at:]])))
             yield found

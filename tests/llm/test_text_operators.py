@@ -141,6 +141,15 @@ def test_backward_search_equals_all_cuts():
     assert [s for s, _ in lattice.best_cuts(" thing", 5)] == sorted((s for s, _ in cuts(6)), reverse=True)[:5]
 
 
+def test_best_results_of_texts_equal_a_search_of_the_whole_text():
+    lattice = lattice_of(MODEL)
+    texts = ["a", "the thing", "such odd wrds", "aa aa aa aa", "x1 é ﬁ zz", " two  blanks", "one " * 6]
+    for text, found in zip(texts, lattice.encode(pa.array(texts), 4)):
+        want = lattice.best_cuts(" " + text, 4)
+        assert [s for s, _ in found] == pytest.approx([s for s, _ in want])
+        assert len({tuple(ids.tolist()) for _, ids in found}) == len(found) == len(want)
+
+
 def test_packing(spark):
     assert sum(n * k for n, k in fullest_set({3: 4, 5: 1, 7: 2}, 13).items()) == 13
     counts = {9: 3, 5: 7, 2: 11, 1: 1}
