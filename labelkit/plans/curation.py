@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -120,14 +121,30 @@ def parse_tuning_labels(spark: SparkSession, root: str) -> DataFrame:
     return tuning.select("id", parse_labels(F.col("labels")).alias("labels"))
 
 
+def _loaded_before(annotations: DataFrame, table: str) -> set[int]:
+    """Deliveries of this load that a table already holds; only its partition names are read."""
+    spark = annotations.sparkSession
+    try:
+        held = spark.read.schema(annotations.schema).parquet(table).select("delivery_no").distinct()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return set()
+    return {r["delivery_no"] for r in held.join(annotations.select("delivery_no").distinct(), "delivery_no").collect()}
+
+
 def load_annotations(annotations: DataFrame, target: str) -> DataFrame:
     """Load deliveries into the tables ``valid`` and ``quarantine`` under ``target``; returns all valid rows.
 
-    Both tables are partitioned by delivery, and a load replaces the partitions it has rows for, so
-    loading a delivery again never duplicates it. Spark spreads large deliveries over several tasks
+    Both tables are partitioned by delivery, and a load replaces the partitions of its deliveries in
+    both, also where a delivery now has no rows, so loading it again leaves only its new rows. Spark spreads large deliveries over several tasks
     and joins small ones into one file.
     """
     for name, rows in (("quarantine", cur.invalid_annotations(annotations)), ("valid", cur.valid_annotations(annotations))):
+        before = _loaded_before(annotations, f"{target}/{name}")
+        if before:
+            for delivery in before - {r["delivery_no"] for r in rows.select("delivery_no").distinct().collect()}:
+                rows.drop("delivery_no").limit(0).write.mode("overwrite").parquet(f"{target}/{name}/delivery_no={delivery}")
         (rows.hint("rebalance", "delivery_no").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("delivery_no").parquet(f"{target}/{name}"))
     return annotations.sparkSession.read.schema(annotations.schema).parquet(f"{target}/valid").select(*annotations.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelkit.functions.randomness import pick_random_entry
+from labelkit.functions.randomness import pick_cyclic_entry, pick_random_entry
 from labelkit.functions.weights import inverse_frequency_weight
 from labelkit.operators import sampling as smp
 from labelkit.operators import vocabulary as voc
@@ -137,6 +137,28 @@ def sample_class_histogram(spark: SparkSession, root: str, n: int = smp.EPOCH_DR
     return smp.sample_histogram(draws, stats, "ImageID")
 
 
+def sample_draw_counts(spark: SparkSession, root: str, n: int = smp.EPOCH_DRAWS, seed: int = SEED) -> DataFrame:
+    """How often one weighted epoch sample draws each image, most frequent first, ties by id."""
+    draws = weighted_sample(spark, root, n, seed)
+    return draws.groupBy("ImageID").agg(F.count(F.lit(1)).alias("draws")).orderBy(F.desc("draws"), "ImageID")
+
+
+def single_label_validation_set(spark: SparkSession, root: str, val_indices=(0, 2), max_labels: int = 3, selected: int = 3000,
+                                seed: int = SEED) -> DataFrame:
+    """Validation images with few labels in a shuffled order, each with its label at every validation index.
+
+    An index beyond an image's labels starts again at the first. ``selected`` images are marked as those
+    that a validation reads.
+    """
+    c = Curated(spark, root).share_class_counts()
+    few = filter_max_labels(smp.train_val_split(c.shuffled_statistics()).filter("split = 'val'"), max_labels).select("ImageID", "labels")
+    rows = smp.seeded_shuffle(few, "ImageID", seed).withColumn("val_index", F.explode(F.array(*[F.lit(int(i)) for i in val_indices])))
+    targets = rows.withColumn("label_code", pick_cyclic_entry(F.col("labels"), F.col("val_index")))
+    return targets.join(c.vocab.hint(c.ranking()), "label_code").select(
+        "ImageID", "val_index", F.col("pos").alias("row"), (F.col("pos") < selected).alias("selected"), "label_code", "class_idx",
+        F.size("labels").alias("label_count"))
+
+
 def missing_image_files(spark: SparkSession, root: str, folder: str = "file:/data/images/train/") -> DataFrame:
     """Curated images whose expected training file path is not among the listed files."""
     c = Curated(spark, root)

@@ -77,6 +77,11 @@ def test_reloaded_delivery_replaces_its_rows(spark, scratch):
         return spark.createDataFrame([(i, None, c, 1.0, None, d) for i, c, d in rows], schemas.HUMAN_ANNOTATIONS)
     a, b, c = "a" * 16, "b" * 16, "c" * 16
     jobs.load_annotations(delivery((a, "/m/1", 1), (a, "/m/1", 1), (b, "/m/1", 2), (b + "\n", "/m/1", 2), (b, "/m/1\n", 2)), scratch)
+    assert sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == ["bad_image_id", "bad_label"]
     stored = jobs.load_annotations(delivery((b, "/m/1", 2), (c, "/m/2", 2)), scratch)
     assert sorted((r.ImageID, r.delivery_no) for r in stored.collect()) == [(a, 1), (b, 2), (c, 2)]
-    assert sorted(r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()) == ["bad_image_id", "bad_label"]
+    # Delivery 2 has no invalid rows any more, and then no valid ones.
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 0
+    stored = jobs.load_annotations(delivery((b + "\n", "/m/1", 2)), scratch)
+    assert [(r.ImageID, r.delivery_no) for r in stored.collect()] == [(a, 1)]
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == ["bad_image_id"]

@@ -27,36 +27,33 @@ def test_train_val_split_truncates(spark):
     assert counts == {"train": 17, "val": 2}
 
 
-def test_weighted_draws_follow_weights(spark):
-    weights = [1, 5, 10, 1, 20, 1, 5, 1]
-    items = spark.createDataFrame([(i + 1, float(w)) for i, w in enumerate(weights)], "item_id int, weight double")
-    n = 1000
-    draws = smp.weighted_sample(items, "item_id", "weight", n, seed=11)
-    assert sorted(r.draw_id for r in draws.select("draw_id").collect()) == list(range(n))
-    counts = {r.item_id: r["count"] for r in draws.groupBy("item_id").count().collect()}
-    for i, w in enumerate(weights):
-        p = w / sum(weights)
-        assert abs(counts.get(i + 1, 0) - n * p) <= 5 * math.sqrt(n * p * (1 - p)) + 1
-
-
-def test_weighted_draws_many_items_partition_invariant(spark):
-    weights = [1, 5, 10, 1, 20, 1, 5, 1] * 1000
-    items = spark.createDataFrame([(i, float(w)) for i, w in enumerate(weights)], "item_id int, weight double")
-    n = 100_000
-    a = smp.weighted_sample(items, "item_id", "weight", n, seed=5)
-    b = smp.weighted_sample(items.repartition(7), "item_id", "weight", n, seed=5)
-    assert a.exceptAll(b).count() == 0 and a.count() == n
-    by_class = a.withColumn("c", F.col("item_id") % 8).groupBy("c").count().collect()
-    for r in by_class:
-        p = [1, 5, 10, 1, 20, 1, 5, 1][r.c] / 44
-        assert abs(r["count"] - n * p) <= 5 * math.sqrt(n * p * (1 - p)) + 1
-
-
-def test_stratified_split_quotas(spark):
-    items = spark.createDataFrame([(i, "a" if i < 6 else "b") for i in range(12)], "x int, stratum string")
-    out = smp.stratified_split(items.withColumn("id", F.col("x").cast("string")), "id", "stratum", 3)
-    got = {(r.stratum, r.split): r["count"] for r in out.groupBy("stratum", "split").count().collect()}
-    assert got == {("a", "train"): 4, ("a", "test"): 2, ("b", "train"): 4, ("b", "test"): 2}
+def within(count, n, p):
+    return abs(count - n * p) <= 5 * math.sqrt(n * p * (1 - p)) + 1
+
+
+def test_one_heavy_item_among_many_light_ones(spark):
+    """Item 0 weighs as much as the 3,000 others together."""
+    items = spark.range(3001).select(F.col("id").alias("item"), F.when(F.col("id") == 0, 3000.0).otherwise(1.0).alias("weight"))
+    draws = smp.weighted_sample(items, "item", "weight", 7000, seed=11)
+    assert sorted(r.draw_id for r in draws.select("draw_id").collect()) == list(range(7000))
+    assert within(draws.filter("item = 0").count(), 7000, 0.5)
+    assert within(draws.filter("item BETWEEN 1 AND 600").count(), 7000, 0.1)
+
+
+def test_weighted_draws_do_not_depend_on_partitions(spark):
+    items = spark.range(2500).select(F.col("id").alias("item"), (F.lit(0.25) + F.col("id") % 3).alias("weight"))
+    one, other = (smp.weighted_sample(df, "item", "weight", 40_000, seed=5) for df in (items.coalesce(1), items.repartition(9)))
+    assert one.exceptAll(other).count() == 0 and one.count() == 40_000
+    total = sum(0.25 + i % 3 for i in range(2500))
+    for k in range(3):
+        assert within(one.filter(F.col("item") % 3 == k).count(), 40_000, sum(0.25 + k for i in range(2500) if i % 3 == k) / total)
+
+
+def test_strata_of_one_two_and_seven(spark):
+    items = spark.createDataFrame([(f"{name}{i}", name) for name, size in (("lone", 1), ("pair", 2), ("week", 7)) for i in range(size)], "id string, stratum string")
+    got = smp.stratified_split(items, "id", "stratum", 3).collect()
+    tests = {name: sum(r.split == "test" for r in got if r.stratum == name) for name in ("lone", "pair", "week")}
+    assert len(got) == 10 and sum(tests.values()) == 3 and all(abs(tests[name] - 0.3 * size) < 1 for name, size in (("lone", 1), ("pair", 2), ("week", 7)))
 
 
 def test_stratified_split_on_curated_images(spark, small):
@@ -133,3 +130,22 @@ def test_histogram_equals_labels_of_drawn_images(spark, small):
     total = hist.agg(F.sum("labels")).collect()[0][0]
     expected = draws.join(stats, "ImageID").agg(F.sum("obj_num")).collect()[0][0]
     assert total == expected
+
+
+def test_draw_counts_add_up(spark, small):
+    got = jobs.sample_draw_counts(spark, small, n=5000).collect()
+    assert sum(r.draws for r in got) == 5000 and got == sorted(got, key=lambda r: (-r.draws, r.ImageID))
+    assert {r.ImageID: r.draws for r in got} == {r.ImageID: r["count"] for r in jobs.weighted_sample(spark, small, n=5000).groupBy("ImageID").count().collect()}
+
+
+def test_single_label_validation_set(spark, small):
+    from labelkit.plans.curation import Curated
+    labels = {r.ImageID: r.labels for r in Curated(spark, small).item_statistics().collect()}
+    index = {r.label_code: r.class_idx for r in Curated(spark, small).ranking().collect()}
+    val = {r.ImageID for r in jobs.train_val_split(spark, small).filter("split = 'val'").collect() if len(labels[r.ImageID]) <= 3}
+    got = jobs.single_label_validation_set(spark, small, selected=5).collect()
+    assert sorted((r.ImageID, r.val_index) for r in got) == sorted((i, v) for i in val for v in (0, 2))
+    assert sorted({(r.row, r.selected) for r in got}) == [(i, i < 5) for i in range(len(val))]
+    for r in got:
+        own = labels[r.ImageID]
+        assert (r.label_count, r.label_code, r.class_idx) == (len(own), own[r.val_index % len(own)], index[r.label_code])
