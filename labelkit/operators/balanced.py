@@ -1,247 +1,166 @@
 """Class-balanced sampling by greedy shuffled passes, computed exactly in parallel.
 
 The greedy rule visits the items of a pass one at a time: an item is skipped if any of its classes
-already holds ``cap`` admitted labels, otherwise it is admitted and adds one per label. Within a
-pass the decisions follow from running sums per class in the pass order:
-
-* accept an undecided item if, in each of its classes, carried + accepted + undecided
-  predecessors stay below the cap (its count can only be lower);
-* reject it if, in some class, carried + accepted predecessors already reach the cap.
-
-Repeating both rules decides every item (the earliest undecided item is always decidable), and the
-result equals the one-at-a-time walk. Running sums per class use bucketed prefix sums, so a class
-held by a large share of the items is spread over many tasks. Each round's status table is written
-out, which keeps lineage short.
+already holds ``cap`` admitted labels, otherwise it is admitted and adds one per label. A full class
+stays full, so every decision follows from one number per class, its fill time: an item is admitted
+if it comes no later than the fill time of each of its classes.
+
+Fill times are searched between two bounds that all classes tighten together. An item that may still
+be admitted by its other classes can fill a class, which gives the earliest possible time; an item
+that its other classes admit for certain gives the latest one. A round adds up both kinds of labels
+per class and range of positions, so its shuffle holds classes x ranges, not items, and however large
+a class is, no task sees it whole. The ranges get finer towards the earliest possible time. Items
+behind the latest time of one of their classes are rejected and leave the search, which soon leaves
+little more than ``cap`` labels per class.
+
+The first pass reads the whole pool. An item that may return in a later pass has no full class, so the
+first pass admitted it: at most ``cap`` labels per class are left for all later passes, and they are
+decided together, as one long pass.
 """
 
 from __future__ import annotations
 
 import itertools
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelkit.functions.randomness import seeded_hash
 from labelkit.operators.common import prefix_positions
 from labelkit.sources.sinks import write_table
 
-UNDECIDED, ACCEPTED, REJECTED = 0, 1, 2
-
-
-def _decide_pass(spark: SparkSession, entries: DataFrame, items: DataFrame, carried: DataFrame, cap: int,
-                 folder: str) -> DataFrame:
-    """Statuses of the labelled items of one pass: ``ImageID, __h, status``."""
-    status = items.select("ImageID", "__h", F.lit(UNDECIDED).alias("status"))
-    for r in itertools.count():  # each round decides at least the earliest undecided item
-        path = write_table(status, f"{folder}/round={r}")
-        status = spark.read.parquet(path)
-        if status.filter(F.col("status") == UNDECIDED).limit(1).count() == 0:
-            return status
-        marked = (entries.join(status, ["ImageID", "__h"])
-                  .withColumn("__a", F.when(F.col("status") == ACCEPTED, F.col("m")).otherwise(0))
-                  .withColumn("__u", F.when(F.col("status") == UNDECIDED, F.col("m")).otherwise(0)))
-        sums = prefix_positions(marked, "__h", "ImageID", "__p", group_cols=["class_idx"],
-                                sums={"__a": "__ca", "__u": "__cu"})
-        before = (sums.join(F.broadcast(carried), "class_idx", "left")
-                  .withColumn("__c", F.coalesce("carried", F.lit(0)))
-                  .withColumn("__acc_before", F.col("__ca") - F.col("__a"))
-                  .withColumn("__und_before", F.col("__cu") - F.col("__u")))
-        verdict = before.groupBy("ImageID").agg(
-            F.bool_and(F.col("__c") + F.col("__acc_before") + F.col("__und_before") < cap).alias("__ok"),
-            F.bool_or(F.col("__c") + F.col("__acc_before") >= cap).alias("__full"))
-        status = (status.join(verdict, "ImageID", "left")
-                  .select("ImageID", "__h",
-                          F.when(F.col("status") != UNDECIDED, F.col("status"))
-                          .when(F.col("__full"), F.lit(REJECTED))
-                          .when(F.col("__ok"), F.lit(ACCEPTED))
-                          .otherwise(F.lit(UNDECIDED)).alias("status")))
-
-
-def _walk_pass(entries: DataFrame, carried: dict[int, int], cap: int) -> DataFrame:
-    """Statuses of a short pass, decided one item at a time in a single task."""
-
-    def walk(batches):
-        counts = dict(carried)
-        for batch in batches:
-            status = []
-            for known in batch["known"]:
-                free = all(counts.get(e["class_idx"], 0) < cap for e in known)
-                if free:
-                    for e in known:
-                        counts[e["class_idx"]] = counts.get(e["class_idx"], 0) + e["m"]
-                status.append(ACCEPTED if free else REJECTED)
-            yield batch[["ImageID", "__h"]].assign(status=status)
-
-    items = entries.groupBy("ImageID", "__h").agg(F.collect_list(F.struct("class_idx", "m")).alias("known"))
-    return items.repartition(1).sortWithinPartitions("__h", "ImageID").mapInPandas(walk, "ImageID string, __h long, status int")
-
-
-def _walk_rest(entries: DataFrame, unlabeled: DataFrame, carried: dict[int, int], n_classes: int, minimum: int, cap: int,
-               quota: int, passes: range, seq: int, seed: int) -> DataFrame:
-    """Admissions of all ``passes`` over a small pool, decided one item at a time in a single task."""
-
-    def walk(batches):
-        pool = pd.concat(list(batches), ignore_index=True)
-        known = [list(zip(c.tolist(), m.tolist())) for c, m in zip(pool["classes"], pool["m"])]
-        counts, left, at = dict(carried), quota, seq
-        low = n_classes - sum(n >= minimum for n in counts.values())
-        hashes = np.stack(pool["hashes"].to_list())
-        for column, number in enumerate(passes):
-            admitted, free = [], left
-            for i in np.argsort(hashes[:, column], kind="stable").tolist():
-                if low == 0:
-                    break
-                if not known[i]:
-                    if free > 0:
-                        free -= 1
-                        admitted.append(i)
-                elif all(counts.get(c, 0) < cap for c, _ in known[i]):
-                    for c, m in known[i]:
-                        before = counts.get(c, 0)
-                        counts[c] = before + m
-                        low -= before < minimum <= before + m
-                    admitted.append(i)
-            left = free
-            if admitted:
-                yield pd.DataFrame({"seq": np.arange(at, at + len(admitted)), "ImageID": pool["ImageID"].to_numpy()[admitted], "pass": number})
-            at += len(admitted)
-            if low == 0 or not admitted:
-                return
-
-    labelled = entries.groupBy("ImageID").agg(F.collect_list(F.struct("class_idx", "m")).alias("known"))
-    nothing = F.array().cast("array<struct<class_idx:int,m:bigint>>")
-    hashes = F.array(*[seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID")) for p in passes])
-    items = labelled.unionByName(unlabeled.select("ImageID", nothing.alias("known")))
-    rows = items.select("ImageID", F.col("known.class_idx").alias("classes"), F.col("known.m").alias("m"), hashes.alias("hashes"))
-    return rows.repartition(1).sortWithinPartitions("ImageID").mapInPandas(walk, "seq long, ImageID string, pass int")
-
-
-def _pool_size(entries: DataFrame) -> tuple[dict[int, int], int]:
-    """Labels per class, and the number of items, among the items still in play."""
-    totals = {int(r["class_idx"]): int(r["m"]) for r in entries.groupBy("class_idx").agg(F.sum("m").alias("m")).collect()}
-    return totals, entries.select("ImageID").distinct().count()
+RANGE_BITS = 8  # a range of positions is at most 1/128 of its distance from the earliest possible time
+
+
+def _known_labels(label_sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """``ImageID, known``: the classes to balance that an item lists, ``c``, and how often, ``m``."""
+    labels = label_sets.select("ImageID", F.explode_outer("labels").alias("label_code"))
+    listed = (labels.join(F.broadcast(classes.select("label_code", "class_idx")), "label_code", "left")
+              .groupBy("ImageID").agg(F.collect_list("class_idx").alias("listed")))
+    return listed.select("ImageID", F.transform(F.array_distinct("listed"), lambda c: F.struct(
+        c.alias("c"), F.size(F.filter("listed", lambda x: x == c)).cast("long").alias("m"))).alias("known"))
+
+
+def _in_order(items: DataFrame, passes: range, seed: int) -> DataFrame:
+    """Each item once per pass, with its place ``at`` in the shuffled order of its pass (from 0)."""
+    number = F.explode(F.array(*[F.lit(p) for p in passes]))
+    drawn = items.withColumn("pass", number).withColumn(
+        "__h", seeded_hash(seed, F.lit("balanced"), F.col("pass"), F.col("ImageID")))
+    return prefix_positions(drawn, "__h", "ImageID", "at", group_cols=["pass"])
+
+
+def _constants(values: list[int]) -> Column:
+    """An array of longs as one constant of the plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def _range_width(offset):
+    """Number of positions in the range that starts ``offset`` behind the earliest possible time."""
+    if isinstance(offset, Column):
+        return F.pow(F.lit(2.0), F.greatest(F.length(F.bin(offset)) - RANGE_BITS, F.lit(0))).cast("long")
+    return 1 << max(offset.bit_length() - RANGE_BITS, 0)
+
+
+def _admit(events: DataFrame, end: int, carried: list[int], cap: int, folder: str) -> DataFrame:
+    """The rows of ``events`` (``at, known`` and others; positions below ``end``) that the greedy rule admits.
+
+    ``carried`` holds the labels that each class has from earlier passes. The driver keeps two numbers
+    per class. Bounds meet after finitely many rounds: of the open classes, the one with the earliest
+    bound either moves it or is settled there.
+    """
+    spark = events.sparkSession
+    low = [0 if n < cap else -1 for n in carried]
+    high = [end if n < cap else -1 for n in carried]
+    for r in itertools.count():
+        latest = _constants(high)
+        kept = events.filter(F.forall("known", lambda k: F.col("at") <= F.get(latest, k["c"])))
+        events = spark.read.parquet(write_table(kept, f"{folder}/round={r}"))
+        if low == high:
+            return events
+        earliest = _constants(low)
+
+        def by_others(k: Column, bound: Column) -> Column:
+            return F.forall("known", lambda o: (o["c"] == k["c"]) | (F.col("at") <= F.get(bound, o["c"])))
+
+        labels = events.select("at", F.inline(F.transform("known", lambda k: F.struct(
+            k["c"].alias("c"), k["m"].alias("m"), by_others(k, earliest).alias("certain")))))
+        offset = F.greatest(F.col("at") - F.get(earliest, F.col("c")), F.lit(0))
+        sums = (labels.filter(F.get(earliest, F.col("c")) < F.get(latest, F.col("c")))
+                .withColumn("offset", offset)
+                .withColumn("offset", F.col("offset") - F.col("offset") % _range_width(F.col("offset")))
+                .groupBy("c", "offset").agg(F.sum("m").alias("possible"),
+                                            F.sum(F.when(F.col("certain"), F.col("m")).otherwise(0)).alias("certain")))
+        so_far = Window.partitionBy("c").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+        missing = F.lit(cap) - F.get(_constants(carried), F.col("c"))
+        fills = (sums.select("c", "offset", (F.sum("possible").over(so_far) >= missing).alias("possible"),
+                             (F.sum("certain").over(so_far) >= missing).alias("certain"))
+                 .groupBy("c").agg(F.min(F.when(F.col("possible"), F.col("offset"))).alias("possible"),
+                                   F.min(F.when(F.col("certain"), F.col("offset"))).alias("certain")))
+        found = {row["c"]: row for row in fills.collect()}
+        for c, start in enumerate(low):
+            if start == high[c]:
+                continue
+            row = found.get(c)
+            if row is not None and row["certain"] is not None:
+                high[c] = min(high[c], start + row["certain"] + _range_width(row["certain"]) - 1)
+            low[c] = high[c] if row is None or row["possible"] is None else start + row["possible"]
+
+
+def _labels_per_class(admitted: DataFrame, n_classes: int) -> list[int]:
+    counts = {r["c"]: r["m"] for r in admitted.select(F.inline("known")).groupBy("c").agg(F.sum("m").alias("m")).collect()}
+    return [int(counts.get(c, 0)) for c in range(n_classes)]
 
 
 def balanced_sample(label_sets: DataFrame, classes: DataFrame, folder: str, minimum: int = 500, cap: int = 800,
-                    unlabeled_per_class: int = 10, max_passes: int = 21, seed: int = 1234,
-                    walk_labels: int = 500_000) -> DataFrame:
+                    unlabeled_per_class: int = 10, max_passes: int = 21, seed: int = 1234) -> DataFrame:
     """Admissions of the balanced sampler: ``seq, ImageID, pass``.
 
     ``label_sets``: ``ImageID, labels`` (codes, repeats kept); ``classes``: ``label_code, class_idx``
-    of the classes to balance (small). Carried class counts and admission counters are the only
-    driver-side state (one number per class). A pass in which no class can reach the cap and the
-    stop rule cannot fire admits every labelled item and the next label-less items of the quota; its
-    counts follow from per-class totals, so it runs no job and only defines its output. Once the items
-    still in play have at most ``walk_labels`` labels, one task walks all remaining passes. A pass with
-    at most ``walk_labels`` labels in classes near the cap is decided by one task in order, a longer
-    one by parallel rounds; both give the same admissions.
+    of the classes to balance, numbered from 0 without gaps. Sampling stops with the admission that
+    gives every class ``minimum`` labels (at least 1), or after ``max_passes`` passes. Items without any
+    of the classes are admitted as they come, up to ``unlabeled_per_class`` times the number of classes.
+    The result has at most about ``cap + unlabeled_per_class`` rows per class, whatever the size of the pool.
     """
     spark = label_sets.sparkSession
     n_classes = classes.count()
-    entries_all = (label_sets.select("ImageID", F.explode("labels").alias("label_code"))
-                   .join(F.broadcast(classes.select("label_code", "class_idx")), "label_code")
-                   .groupBy("ImageID", "class_idx").agg(F.count(F.lit(1)).cast("long").alias("m")))
-    entries_all = spark.read.parquet(write_table(entries_all, f"{folder}/entries"))
-    labelled_ids = entries_all.select("ImageID").distinct()
-    unlabeled_ids = spark.read.parquet(write_table(
-        label_sets.select("ImageID").join(labelled_ids, "ImageID", "left_anti"), f"{folder}/unlabeled"))
-    totals, n_labelled = _pool_size(entries_all)
-    seen = sorted(totals)
-    n_unlabeled = unlabeled_ids.count()
-    carried: dict[int, int] = {}
-    quota = unlabeled_per_class * n_classes
-    unlabeled_taken = 0
-    seq_offset = 0
-    outputs = []
-    for p in range(max_passes):
-        if 0 < sum(totals.values()) + n_unlabeled <= walk_labels:
-            outputs.append(_walk_rest(entries_all, unlabeled_ids, carried, n_classes, minimum, cap, quota - unlabeled_taken,
-                                      range(p, max_passes), seq_offset, seed))
-            break
-        h = seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID"))
-        items = labelled_ids.withColumn("__h", h)
-        entries = entries_all.join(items, "ImageID")
-        risky = [c for c, t in totals.items() if carried.get(c, 0) + t >= cap]
-        may_stop = len(seen) >= n_classes and all(carried.get(c, 0) + totals.get(c, 0) >= minimum for c in seen)
-        take_unlabeled = max(0, min(quota - unlabeled_taken, n_unlabeled))
-        unl = prefix_positions(unlabeled_ids.withColumn("__h", h), "__h", "ImageID", "__r").filter(
-            F.col("__r") < take_unlabeled).select("ImageID", "__h")
-        if not risky and not may_stop:
-            admitted = items.select("ImageID", "__h").unionByName(unl)
-            numbered = prefix_positions(admitted, "__h", "ImageID", "__q")
-            outputs.append(numbered.select((F.col("__q") + F.lit(seq_offset)).alias("seq"), "ImageID",
-                                           F.lit(p).alias("pass")))
-            for c, t in totals.items():
-                carried[c] = carried.get(c, 0) + t
-            unlabeled_taken += take_unlabeled
-            seq_offset += n_labelled + take_unlabeled
-            if n_labelled + take_unlabeled == 0:
-                break
-            continue
-        carried_df = spark.createDataFrame([(int(c), int(v)) for c, v in carried.items()], "class_idx int, carried long")
-        if risky:
-            risky_df = F.broadcast(spark.createDataFrame([(c,) for c in risky], "class_idx int"))
-            risky_entries = entries.join(risky_df, "class_idx")
-            contested = risky_entries.select("ImageID", "__h").distinct()
-            if sum(totals[c] for c in risky) <= walk_labels:
-                decided = _walk_pass(risky_entries, carried, cap)
-            else:
-                decided = _decide_pass(spark, risky_entries, contested, carried_df, cap, f"{folder}/pass={p}/status")
-            free = items.join(contested.select("ImageID"), "ImageID", "left_anti").withColumn("status", F.lit(ACCEPTED))
-            status = decided.unionByName(free)
-        else:
-            status = items.withColumn("status", F.lit(ACCEPTED))
-        accepted = status.filter(F.col("status") == ACCEPTED).select("ImageID", "__h")
-        # Stop rule: the first point of the pass at which every class holds at least ``minimum``.
-        stop_at = None
-        if may_stop:
-            acc_entries = entries.join(accepted.select("ImageID"), "ImageID")
-            reach = prefix_positions(acc_entries, "__h", "ImageID", "__p", group_cols=["class_idx"], sums={"m": "__cm"})
-            reach = (reach.join(F.broadcast(carried_df), "class_idx", "left")
-                     .withColumn("__total", F.coalesce("carried", F.lit(0)) + F.col("__cm"))
-                     .filter(F.col("__total") >= minimum)
-                     .groupBy("class_idx").agg(F.min(F.struct("__h", "ImageID")).alias("__at")))
-            already = [c for c, v in carried.items() if v >= minimum]
-            reached = reach.filter(~F.col("class_idx").isin(already)) if already else reach
-            reach_rows = reached.agg(F.count(F.lit(1)).alias("n"), F.max("__at").alias("at")).collect()[0]
-            if len(already) + reach_rows["n"] >= n_classes:
-                stop_at = reach_rows["at"] if reach_rows["at"] is not None else ("stop-before-everything",)
-        admitted = accepted.unionByName(unl)
-        if stop_at is not None:
-            if isinstance(stop_at[0], str):
-                admitted = admitted.limit(0)
-            else:
-                bound = F.struct(F.lit(stop_at["__h"]).cast("long"), F.lit(stop_at["ImageID"]))
-                admitted = admitted.filter(F.struct("__h", "ImageID") <= bound)
-        numbered = prefix_positions(admitted, "__h", "ImageID", "__q")
-        out = numbered.select((F.col("__q") + F.lit(seq_offset)).alias("seq"), "ImageID", F.lit(p).alias("pass"))
-        out = spark.read.parquet(write_table(out, f"{folder}/pass={p}/admitted"))
-        outputs.append(out)
-        # One job: admitted labels per class, label-less admissions (class null) and the last seq.
-        summary = (out.join(entries_all, "ImageID", "left").groupBy("class_idx")
-                   .agg(F.sum("m").alias("m"), F.count(F.lit(1)).alias("rows"), F.max("seq").alias("last")).collect())
-        last = max((r["last"] for r in summary), default=None)
-        admitted_n = 0 if last is None else int(last) - seq_offset + 1
-        for r in summary:
-            if r["class_idx"] is None:
-                unlabeled_taken += int(r["rows"])
-            else:
-                carried[int(r["class_idx"])] = carried.get(int(r["class_idx"]), 0) + int(r["m"])
-        seq_offset += admitted_n
-        if stop_at is not None or admitted_n == 0:
-            break
-        # A full class stays full, so its items are skipped in every later pass.
-        full = [c for c in totals if carried.get(c, 0) >= cap]
-        if full:
-            closed = entries_all.join(F.broadcast(spark.createDataFrame([(c,) for c in full], "class_idx int")), "class_idx")
-            left = entries_all.join(closed.select("ImageID").distinct(), "ImageID", "left_anti")
-            entries_all = spark.read.parquet(write_table(left, f"{folder}/pass={p}/entries"))
-            labelled_ids = entries_all.select("ImageID").distinct()
-            totals, n_labelled = _pool_size(entries_all)
-    result = outputs[0]
-    for o in outputs[1:]:
-        result = result.unionByName(o)
-    result = result.select(F.col("seq").cast("long").alias("seq"), "ImageID", F.col("pass").cast("int").alias("pass"))
+    items = spark.read.parquet(write_table(_known_labels(label_sets, classes), f"{folder}/items"))
+    labelled, unlabelled = items.filter(F.size("known") > 0), items.filter(F.size("known") == 0)
+
+    n_labelled = labelled.count()
+    first = _admit(_in_order(labelled, range(1), seed), n_labelled, [0] * n_classes, cap, f"{folder}/first")
+    counts = _labels_per_class(first, n_classes)
+    admitted = first
+    if max_passes > 1 and min(counts, default=minimum) < minimum:
+        full = _constants([int(n >= cap) for n in counts])
+        pool = first.filter(F.forall("known", lambda k: F.get(full, k["c"]) == 0)).select("ImageID", "known")
+        n_pool = pool.count()
+        later = _in_order(pool, range(1, max_passes), seed).withColumn("at", F.col("at") + (F.col("pass") - 1) * F.lit(n_pool))
+        admitted = first.unionByName(_admit(later, n_pool * (max_passes - 1), counts, cap, f"{folder}/later"))
+
+    # Items without known classes: every pass takes the next ones of its order until the quota is used up.
+    quota, n_unlabelled = unlabeled_per_class * n_classes, unlabelled.count()
+    passes = min(max_passes, -(-quota // n_unlabelled)) if n_unlabelled else 0
+    if passes:
+        others = _in_order(unlabelled, range(passes), seed).filter(
+            F.col("at") + F.col("pass").cast("long") * F.lit(n_unlabelled) < quota)
+        admitted = admitted.unionByName(others)
+    admitted = admitted.select("pass", "__h", "ImageID", "known")
+
+    # The stop: the last class to reach its minimum. A class has little more than ``cap`` rows here.
+    place = F.struct("pass", "__h", "ImageID")
+    in_class = Window.partitionBy("c").orderBy("pass", "__h", "ImageID").rowsBetween(Window.unboundedPreceding, 0)
+    reached = (admitted.select("pass", "__h", "ImageID", F.inline("known"))
+               .withColumn("total", F.sum("m").over(in_class)).filter(F.col("total") >= minimum)
+               .groupBy("c").agg(F.min(place).alias("place"))
+               .agg(F.count(F.lit(1)).alias("classes"), F.max("place").alias("place")).first())
+    if n_classes and reached["classes"] == n_classes:
+        stop = reached["place"]
+        admitted = admitted.filter(place <= F.struct(F.lit(stop["pass"]), F.lit(stop["__h"]).cast("long"), F.lit(stop["ImageID"])))
+
+    numbered = prefix_positions(admitted, "__h", "ImageID", "place", group_cols=["pass"])
+    before = Window.orderBy("pass").rowsBetween(Window.unboundedPreceding, -1)
+    starts = admitted.groupBy("pass").count().select(  # one row per pass
+        "pass", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    result = numbered.join(F.broadcast(starts), "pass").select(
+        (F.col("start") + F.col("place")).alias("seq"), "ImageID", F.col("pass").cast("int").alias("pass"))
     return spark.read.parquet(write_table(result, f"{folder}/admissions"))

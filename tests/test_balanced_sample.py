@@ -1,5 +1,7 @@
 """The parallel balanced sampler against a one-item-at-a-time model of the greedy passes."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,10 +34,10 @@ def greedy_model(sets, order_of_pass, classes, minimum, cap, unlabeled_per_class
     return out
 
 
-def run_case(spark, scratch, rows, classes, minimum, cap, quota, passes, seed=7, walk_labels=0):
+def run_case(spark, scratch, rows, classes, minimum, cap, quota, passes, seed=7):
     sets = spark.createDataFrame(rows, "ImageID string, labels array<string>")
     cls = spark.createDataFrame([(c, i) for i, c in enumerate(classes)], "label_code string, class_idx int")
-    got = balanced_sample(sets, cls, scratch, minimum, cap, quota, passes, seed, walk_labels).orderBy("seq").collect()
+    got = balanced_sample(sets, cls, scratch, minimum, cap, quota, passes, seed).orderBy("seq").collect()
     hashes = {}
     for p in range(passes):
         h = sets.select("ImageID", seeded_hash(seed, F.lit("balanced"), F.lit(p), F.col("ImageID")).alias("h")).collect()
@@ -51,10 +53,9 @@ def test_caps_and_repeats(spark, scratch):
     assert got == want
 
 
-@pytest.mark.parametrize("walk_labels", [0, 10_000])
-def test_stops_when_every_class_has_its_minimum(spark, scratch, walk_labels):
+def test_stops_when_every_class_has_its_minimum(spark, scratch):
     rows = [(f"i{i:03d}", [["a", "b", "c"][i % 3], ["a", "b", "c"][(i + 1) % 3]]) for i in range(40)]
-    got, want = run_case(spark, scratch, rows, ["a", "b", "c"], minimum=9, cap=30, quota=2, passes=5, walk_labels=walk_labels)
+    got, want = run_case(spark, scratch, rows, ["a", "b", "c"], minimum=9, cap=30, quota=2, passes=5)
     assert got == want
     assert len(got) < 40
 
@@ -67,10 +68,25 @@ def test_classes_that_fill_up_in_different_passes(spark, scratch):
     assert len({p for _, _, p in want}) > 3
 
 
-@pytest.mark.parametrize("walk_labels", [90, 1000])
-def test_passes_in_one_task_agree(spark, scratch, walk_labels):
-    """The sample does not depend on the size up to which one task decides."""
+def test_more_labels_than_a_pass_can_take(spark, scratch):
     rows = [(f"i{i:03d}", [["a", "b", "c", "d"][i % 4]] * (1 + i % 3) + (["a"] if i % 5 == 0 else [])) for i in range(60)]
     rows += [(f"u{i}", ["zz"]) for i in range(7)]
-    got, want = run_case(spark, scratch, rows, ["a", "b", "c", "d"], minimum=1000, cap=50, quota=1, passes=4, walk_labels=walk_labels)
+    got, want = run_case(spark, scratch, rows, ["a", "b", "c", "d"], minimum=1000, cap=50, quota=1, passes=4)
+    assert got == want
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_many_classes_that_share_items(spark, scratch, seed):
+    """Fill times that depend on each other: a class in a third of all items, and items of up to five classes."""
+    rng = random.Random(seed)
+    names = [f"c{i}" for i in range(25)]
+    rows = [(f"i{i:05d}", (["c0"] if rng.random() < 0.33 else []) + rng.choices(names, [1 / (n + 1) for n in range(25)], k=rng.randrange(5)))
+            for i in range(3000)]
+    got, want = run_case(spark, scratch, rows, names, minimum=150, cap=170, quota=3, passes=6, seed=seed)
     assert got == want
+    assert len({p for _, _, p in want}) > 1
+
+
+def test_empty_pool(spark, scratch):
+    got, want = run_case(spark, scratch, [], ["a", "b"], minimum=5, cap=8, quota=1, passes=3)
+    assert got == want == []
