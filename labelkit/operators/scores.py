@@ -107,13 +107,13 @@ def indexed_rows(rows: DataFrame, ranking: DataFrame, keep: tuple[str, ...] = ("
 
     ``keep`` names the other columns of ``rows`` to carry along.
 
-    Unranked codes get a null class index. The explode, the broadcast join and the regrouping all
+    Unranked codes get a null class index; a row that lists no class has no cells. The explode, the broadcast join and the regrouping all
     run on the row key, so after ``distinct_score_rows`` no further shuffle is added.
     """
-    long = long_scores(rows, None, keep=list(keep))
+    long = long_scores(rows, None, keep=list(keep), keep_empty=True)
     joined = long.join(ranking.select("label_code", "class_idx"), "label_code", "left")
-    return (joined.groupBy(*ROW_KEY, *keep)
-            .agg(F.array_sort(F.collect_list(F.struct("position", "label_code", "logit", "class_idx"))).alias("cells")))
+    cell = F.when(F.col("position").isNotNull(), F.struct("position", "label_code", "logit", "class_idx"))
+    return joined.groupBy(*ROW_KEY, *keep).agg(F.array_sort(F.collect_list(cell)).alias("cells"))
 
 
 def target_rank(cells: Column, target_code: Column) -> Column:

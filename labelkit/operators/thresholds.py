@@ -1,14 +1,16 @@
 """Per-class decision thresholds by one coordinate-ascent pass in class order.
 
 Visiting classes one at a time is inherently sequential, but a class's decision only depends on
-the items that list it. Each round therefore evaluates a block of classes in one pass over the
+the items that list it. Each round therefore evaluates a block of classes in one pass over their
 cells (the gain of every candidate threshold comes from per-(class, candidate) sums of the change
 in each item's F2), decides them in class order on the driver from those small gain tables, and
 keeps the decisions up to the first class whose items were flipped by an earlier decision of the
 same block; the next round starts there. The result equals visiting the classes one by one.
 
-Driver-side state is one threshold per class and one gain table per block class (block x 99
-values); item state is recomputed from the cells and the current thresholds in every round.
+Every cell is stored once with its item's counts at the starting thresholds, in folders of
+consecutive classes, so a round reads the cells of its own classes only. Decisions that flip cells
+add the changes of the items' counts to a second table, which later rounds join to their cells.
+Driver-side state is one threshold per class and one gain table per block class (block x 99 values).
 """
 
 from __future__ import annotations
@@ -18,17 +20,23 @@ from pyspark.sql import functions as F
 
 from labelkit.operators.metrics import fbeta
 from labelkit.operators.scores import as_score_precision
+from labelkit.sources.sinks import write_table
 
 START = 0.15
 # Candidates 0.001 + 0.01 j, j = 0 .. 98.
 CANDIDATES = [0.001 + 0.01 * j for j in range(99)]
+MERGE_EVERY = 16  # change tables that are added up into one
 
 
 def _f(tp, pred, n):
     return fbeta(tp.cast("double"), pred.cast("double"), n.cast("double"))
 
 
-def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int], block: int = 64,
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("id").agg(F.sum("d_tp").alias("d_tp"), F.sum("d_pred").alias("d_pred"))
+
+
+def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int], folder: str, block: int = 64,
                          start: float = START, candidates: list[float] = CANDIDATES,
                          rounds: list | None = None) -> dict[int, float]:
     """Thresholds per class (dict class_idx -> threshold).
@@ -39,30 +47,43 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
 
     ``cells``: ``id, class_idx, probability, is_true`` (listed classes of evaluated items);
     ``items``: ``id, n_true`` for every evaluated item. Classes are visited in the order given.
+    Intermediate tables are written below ``folder``.
     """
     spark = cells.sparkSession
-    n_items = items.count()
-    cand = F.array(*[F.lit(float(t)).cast("float") for t in candidates])
-    staged = (cells.select("id", "class_idx", as_score_precision(F.col("probability")).alias("pf"),
-                           F.col("is_true").cast("int").alias("y"))
-              .withColumn("k", F.size(F.filter(cand, lambda c: c < F.col("pf"))))
-              .repartition("id").cache())
-    # Cells and items share one hash partitioning by item, so each round's per-item state, its join
-    # with the items and the block's cells are computed without a shuffle.
-    items = items.select("id", "n_true").repartition("id").cache()
-    th = {int(c): float(start) for c in classes}
     order = [int(c) for c in classes]
+    th = {c: float(start) for c in order}
+    if not order:
+        return th
+    cand = F.array(*[F.lit(float(t)).cast("float") for t in candidates])
+    places = F.broadcast(spark.createDataFrame([(c, i) for i, c in enumerate(order)], "class_idx int, place int"))
+    score = as_score_precision(F.col("probability"))
+    staged = cells.join(places, "class_idx").select(
+        "id", "class_idx", "place", F.col("is_true").cast("int").alias("y"),
+        F.size(F.filter(cand, lambda c: c < score)).alias("k"),
+        (score > F.lit(float(start)).cast("float")).cast("int").alias("on"))
+    staged = spark.read.parquet(write_table(staged, f"{folder}/staged"))
+    counts = staged.groupBy("id").agg(F.sum(F.col("y") * F.col("on")).alias("tp"), F.sum("on").alias("pred"))
+    state = items.select("id", "n_true").join(counts, "id", "left").select(
+        "id", "n_true", F.coalesce("tp", F.lit(0)).alias("tp"), F.coalesce("pred", F.lit(0)).alias("pred"))
+    state = spark.read.parquet(write_table(state, f"{folder}/items"))
+    total = state.agg(F.count(F.lit(1)).alias("n"), F.sum(_f(F.col("tp"), F.col("pred"), F.col("n_true"))).alias("s")).first()
+    n_items, score_sum = total["n"], float(total["s"] or 0.0)
+    # Ranges of (class, item) spread a large class over several files of its folder.
+    placed = (staged.join(state, "id").withColumn("part", F.floor(F.col("place") / block).cast("int"))
+              .repartitionByRange("place", "id"))
+    stored = spark.read.schema(placed.schema).parquet(write_table(placed, f"{folder}/cells", ["part"]))
+    changes: list[str] = []
+    js = F.sequence(F.lit(0), F.lit(len(candidates) - 1))
     pos = 0
     while pos < len(order):
         chunk = order[pos:pos + block]
-        th_df = F.broadcast(spark.createDataFrame(list(th.items()), "class_idx int, th double"))
-        on_now = (F.col("pf") > F.col("th").cast("float")).cast("int")
-        current = staged.join(th_df, "class_idx").withColumn("on", on_now)
-        state = current.groupBy("id").agg(F.sum(F.col("y") * F.col("on")).alias("tp"), F.sum("on").alias("pred"))
-        full = items.join(state, "id", "left").select(
-            "id", "n_true", F.coalesce("tp", F.lit(0)).alias("tp"), F.coalesce("pred", F.lit(0)).alias("pred"))
-        base_sum = full.agg(F.sum(_f(F.col("tp"), F.col("pred"), F.col("n_true"))).alias("s"))
-        in_block = current.filter(F.col("class_idx").isin(chunk)).join(full, "id")
+        in_block = stored.filter(F.col("part").between(pos // block, (pos + len(chunk) - 1) // block)
+                                 & F.col("place").between(pos, pos + len(chunk) - 1))
+        if changes:
+            in_block = (in_block.join(_added_up(spark.read.parquet(*changes)), "id", "left")
+                        .withColumn("tp", F.col("tp") + F.coalesce("d_tp", F.lit(0)))
+                        .withColumn("pred", F.col("pred") + F.coalesce("d_pred", F.lit(0))))
+        in_block = in_block.cache()
         tp_x = F.col("tp") - F.col("y") * F.col("on")
         pred_x = F.col("pred") - F.col("on")
         f_on = _f(tp_x + F.col("y"), pred_x + 1, F.col("n_true"))
@@ -71,44 +92,46 @@ def per_class_thresholds(cells: DataFrame, items: DataFrame, classes: list[int],
         sums = (in_block.groupBy("class_idx", "k")
                 .agg(F.sum(f_on - f_cur).alias("d_on"), F.sum(f_off - f_cur).alias("d_off"))
                 .groupBy("class_idx").agg(F.collect_list(F.struct("k", "d_on", "d_off")).alias("parts")))
-        js = F.sequence(F.lit(0), F.lit(len(candidates) - 1))
         gains = sums.select("class_idx", F.transform(js, lambda j: F.aggregate(
             F.col("parts"), F.lit(0.0),
             lambda acc, e: acc + F.when(e["k"] > j, e["d_on"]).otherwise(e["d_off"]))).alias("gain"))
-        collected = gains.crossJoin(base_sum).collect()
-        if collected:
-            base = float(collected[0]["s"]) / n_items
-        else:
-            base = float(base_sum.collect()[0]["s"] or 0.0) / n_items
-        gain_of = {int(r["class_idx"]): list(r["gain"]) for r in collected}
+        gain_of = {int(r["class_idx"]): list(r["gain"]) for r in gains.collect()}
         # For block classes sharing an item: the distinct (candidate index, currently on) values of
         # the earlier class's cells there. Bounded by block^2 x 200 rows, whatever the data size.
-        cells_b = in_block.select("id", "class_idx", "k", "on")
+        cells_b = in_block.select("id", "place", "class_idx", "k", "on")
         earlier, later = cells_b.alias("e"), cells_b.alias("l")
-        shared = (earlier.join(later, (F.col("e.id") == F.col("l.id")) & (F.col("e.class_idx") < F.col("l.class_idx")))
+        shared = (earlier.join(later, (F.col("e.id") == F.col("l.id")) & (F.col("e.place") < F.col("l.place")))
                   .select(F.col("e.class_idx").alias("src"), F.col("l.class_idx").alias("dst"),
                           F.col("e.k").alias("k"), F.col("e.on").alias("on")).distinct().collect())
         touches: dict = {}
         for r in shared:
             touches.setdefault((int(r["src"]), int(r["dst"])), []).append((int(r["k"]), int(r["on"])))
-        keep, running, flipped = [], base, []
+        kept, flipped = 0, []
         for c in chunk:
             if any(on != int(j < k) for src, j in flipped for k, on in touches.get((src, c), ())):
                 break
-            keep.append(c)
+            kept += 1
             g = gain_of.get(c)
             if g is None:
                 continue
-            values = [round(running + x / n_items, 9) for x in g]
+            current = round(score_sum / n_items, 9)
+            values = [round((score_sum + x) / n_items, 9) for x in g]
             best = max(values)
-            if best > round(running, 9):
+            if best > current:
                 j = values.index(best)
                 th[c] = float(candidates[j])
-                running = running + g[j] / n_items
+                score_sum += g[j]
                 flipped.append((c, j))
+        if flipped and pos + kept < len(order):
+            chosen = F.broadcast(spark.createDataFrame(flipped, "class_idx int, j int"))
+            change = (F.col("k") > F.col("j")).cast("int") - F.col("on")
+            moved = in_block.join(chosen, "class_idx").filter(change != 0).select(
+                "id", (F.col("y") * change).alias("d_tp"), change.alias("d_pred"))
+            changes.append(write_table(_added_up(moved), f"{folder}/changes/class={pos}"))
+            if len(changes) == MERGE_EVERY:
+                changes = [write_table(_added_up(spark.read.parquet(*changes)), f"{folder}/merged/class={pos}")]
+        in_block.unpersist()
         if rounds is not None:
-            rounds.append((pos, len(keep)))
-        pos += len(keep)
-    staged.unpersist()
-    items.unpersist()
+            rounds.append((pos, kept))
+        pos += kept
     return th

@@ -13,6 +13,7 @@ from labelkit.operators import scores as sc
 from labelkit.operators import vocabulary as voc
 from labelkit.operators.vocabulary import label_tokens
 from labelkit.plans.curation import Curated
+from labelkit.session import run_folder
 
 # Positive-class weight of the weighted cross-entropy (20 + 1 for a true cell) and the share of the
 # label-count error in the total loss.
@@ -490,7 +491,7 @@ def _class_thresholds(ev: Evaluation, model: str):
     cells = (ev.cells("sigmoid").filter(F.col("model_id") == model)
              .join(ev.ranked.select("label_code", "class_idx"), "label_code"))
     classes = [r.class_idx for r in ev.ranking().select("class_idx").orderBy("class_idx").collect()]
-    return search(cells, ev.items, classes)
+    return search(cells, ev.items, classes, run_folder(cells.sparkSession, "per_class_thresholds"))
 
 
 def per_class_thresholds(spark: SparkSession, root: str, model: str = THRESHOLD_MODEL) -> DataFrame:

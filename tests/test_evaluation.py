@@ -1,5 +1,7 @@
 """Evaluation jobs against their SQL statements, plus golden threshold cases."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,21 @@ def test_job_matches_sql(spark, medium, name):
     assert_matches(getattr(ev, name)(spark, medium), getattr(ev, f"{name.upper()}_SQL"), medium)
 
 
+@pytest.mark.parametrize("name", ["top_k_accuracy", "single_label_validation_report"])
+def test_score_rows_that_list_no_class_count_as_misses(spark, small, scratch, name):
+    for table in os.listdir(small):
+        if table != "model_logits.parquet":
+            os.symlink(f"{small}/{table}", f"{scratch}/{table}")
+    scores = spark.read.parquet(f"{small}/model_logits.parquet")
+    emptied = F.crc32(F.col("image_id")) % 4 == 0
+    (scores.withColumn("label_codes", F.when(emptied, F.array().cast("array<string>")).otherwise(F.col("label_codes")))
+     .withColumn("logits", F.when(emptied, F.array().cast("array<float>")).otherwise(F.col("logits")))
+     .coalesce(1).write.parquet(f"{scratch}/written"))
+    os.symlink(next(f"{scratch}/written/{f}" for f in os.listdir(f"{scratch}/written") if f.endswith(".parquet")),
+               f"{scratch}/model_logits.parquet")
+    assert_matches(getattr(ev, name)(spark, scratch), getattr(ev, f"{name.upper()}_SQL"), scratch)
+
+
 def _cells(spark, rows):
     return spark.createDataFrame(rows, "model_id string, id string, label_code string, probability double, is_true boolean")
 

@@ -33,7 +33,7 @@ def direct_search(cells, n_true, classes):
     return th
 
 
-def test_matches_direct_search(spark):
+def test_matches_direct_search(spark, scratch):
     rng = np.random.default_rng(9)
     classes = list(range(12))
     cells = []
@@ -47,7 +47,7 @@ def test_matches_direct_search(spark):
     df = spark.createDataFrame(cells, "id string, class_idx int, probability double, is_true boolean")
     items = spark.createDataFrame(list(n_true.items()), "id string, n_true long")
     rounds = []
-    got = per_class_thresholds(df, items, classes, block=5, rounds=rounds)
+    got = per_class_thresholds(df, items, classes, scratch, block=5, rounds=rounds)
     want = direct_search(cells, n_true, classes)
     assert got == want
     assert sum(k for _, k in rounds) == len(classes)
