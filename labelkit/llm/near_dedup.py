@@ -87,43 +87,43 @@ def _repeated(texts: DataFrame, parts: int, owner_parts: int, similarity: float)
     """(a, hits): how many looked-at shingles of the set with fingerprint ``a`` occur in another set.
 
     Shingles travel packed by hash bucket. A task sends a shingle that several of its own sets hold
-    only once, with owner 0, so a shingle of every text costs one entry per batch.
+    only once, with owner 0, so a shingle of every text costs one entry per two million looked at.
     """
     schema = pa.schema([("bucket", pa.int32()), ("shingles", pa.binary()), ("owners", pa.binary())])
 
     def send(batches):
-        for batch in batches:
-            known, shingles, owners, held = set(), [], [], 0
-
-            def pack():
-                values, owner = np.concatenate(shingles), np.repeat(np.array([o for o, _ in owners], np.int64), [n for _, n in owners])
-                order = np.argsort(values, kind="stable")
-                values, owner = values[order], owner[order]
-                begin = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
-                times = np.diff(np.append(begin, len(values)))
-                own, hits = np.unique(owner[np.repeat(times > 1, times)], return_counts=True)
-                values, owner = values[begin], np.where(times > 1, 0, owner[begin])
-                bucket = (values % np.uint64(parts)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                values, owner = values[order], owner[order]
-                cuts = np.searchsorted(bucket[order], np.arange(parts + 1))
-                rows = [(i, values[x:y].tobytes(), owner[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
-                rows.append((-1 - int(values[0] % np.uint64(parts)), hits.astype(np.int64).tobytes(), own.tobytes()))
-                return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        known, shingles, owners, held = set(), [], [], 0
 
+        def pack():
+            values, owner = np.concatenate(shingles), np.repeat(np.array([o for o, _ in owners], np.int64), [n for _, n in owners])
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], owner[order]
+            begin = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+            times = np.diff(np.append(begin, len(values)))
+            own, hits = np.unique(owner[np.repeat(times > 1, times)], return_counts=True)
+            values, owner = values[begin], np.where(times > 1, 0, owner[begin])
+            bucket = (values % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            values, owner = values[order], owner[order]
+            cuts = np.searchsorted(bucket[order], np.arange(parts + 1))
+            rows = [(i, values[x:y].tobytes(), owner[x:y].tobytes()) for i, (x, y) in enumerate(zip(cuts[:-1], cuts[1:])) if y > x]
+            rows.append((-1 - int(values[0] % np.uint64(parts)), hits.astype(np.int64).tobytes(), own.tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+        for batch in batches:
             for found in shingle_sets(batch.column(0)):
                 owner = int(mix(found).sum(dtype=np.uint64).view(np.int64))
                 if len(found) and owner not in known:
                     known.add(owner)
-                    part = found[:_looked_at(len(found), similarity)]
+                    part = found[:_looked_at(len(found), similarity)].copy()
                     shingles.append(part)
                     owners.append((owner, len(part)))
                     held += len(part)
                 if held > 2_000_000:
                     yield pack()
                     known, shingles, owners, held = set(), [], [], 0
-            if held:
-                yield pack()
+        if held:
+            yield pack()
 
     def meet(batches):
         shingles, owners, own, hits = [], [], [], []
