@@ -19,8 +19,17 @@ from labelkit.llm.toxicity import drop_toxic, fit_toxicity
 from labelkit.session import run_folder
 
 
+BATCH_BYTES = 8 << 20  # text that a Python worker receives at once
+
+
+def with_small_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python in small batches: executors hold several, and on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents with a toxicity of 0.3 or more, under a model of the labels outside the held-out quarter."""
+    with_small_batches(spark)
     labels = spark.read.parquet(f"{root}/labels.parquet")
     return drop_toxic(docs, fit_toxicity(docs, labels.where(id_remainder(4) != 2)), threshold=0.3)
 
@@ -51,6 +60,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row, the one with the smallest id, of each group of nearly equal texts."""
+    with_small_batches(spark)
     keyed = with_row_keys(spark, docs)
     groups = near_duplicates(keyed, id_col="row_key").select("row_key", F.col("component_id").alias("group"))
     return keep_first(keyed, groups)
@@ -58,11 +68,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data in the texts by its kind and bring the lengths up to date."""
+    with_small_batches(spark)
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut the documents into token pieces and place them in sequences of 4,096 ids."""
+    with_small_batches(spark)
     path = run_folder(spark, "pipeline-pieces")
     token_pieces(docs, tokenizer_path("word_bpe_49k.json"), window=4096).withColumn("ids_crc32", F.crc32("ids")).drop("ids").write.parquet(path)
     return pack_pieces(spark.read.parquet(path), window=4096)
