@@ -53,6 +53,25 @@ def test_matches_direct_search(spark, scratch):
     assert sum(k for _, k in rounds) == len(classes)
 
 
+def test_few_rounds_when_all_classes_share_items(spark, scratch):
+    """Many classes leave their threshold and share items with later ones; rounds stay far below the number of classes."""
+    rng = np.random.default_rng(3)
+    classes = list(range(25))
+    cells, n_true = [], {}
+    for i in range(60):
+        truth = set(rng.choice(classes, size=3, replace=False).tolist())
+        n_true[f"i{i}"] = len(truth)
+        for c in rng.choice(classes, size=6, replace=False):
+            cells.append((f"i{i}", int(c), float(np.clip(0.3 * (int(c) in truth) + rng.random() * 0.6, 0, 1)), int(c) in truth))
+    df = spark.createDataFrame(cells, "id string, class_idx int, probability double, is_true boolean")
+    items = spark.createDataFrame(list(n_true.items()), "id string, n_true long")
+    rounds = []
+    got = per_class_thresholds(df, items, classes, scratch, rounds=rounds)
+    assert got == direct_search(cells, n_true, classes)
+    assert sum(t != 0.15 for t in got.values()) > 10
+    assert len(rounds) <= 8
+
+
 def test_jobs_on_real_tables(spark, small):
     from pyspark.sql import functions as F
 
