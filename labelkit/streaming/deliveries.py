@@ -92,14 +92,31 @@ def current_label_sets(spark: SparkSession, folder: str) -> DataFrame:
     return latest(read_log(spark, f"{folder}/label_sets_log", _schema(LABEL_SETS)), ["ImageID"])
 
 
+def changed_statistics(sets: DataFrame, counts: DataFrame, vocab: Vocabulary, batch_id: int) -> DataFrame:
+    """Statistics of every image that gained a row in a batch or carries a class whose count it changed.
+
+    ``sets`` and ``counts`` are the logs up to and including the batch. Each is read once; the label
+    sets are grouped by image throughout, so they are shuffled once.
+    """
+    here = (F.col("batch_id") == batch_id)
+    entries = latest(sets.withColumn("__gained", here), ["ImageID"]).select("ImageID", "__gained", F.explode("labels").alias("label_code"))
+    current = latest(counts.withColumn("__changed", here), ["label_code"])
+    return (entries.join(vocab.hint(current), "label_code").groupBy("ImageID")
+            .agg(F.count(F.lit(1)).cast("int").alias("obj_num"), F.sum("counts").alias("total_counts"),
+                 F.min("counts").alias("rare_counts"), F.max(F.col("__gained") | F.col("__changed")).alias("__affected"))
+            .filter("__affected")
+            .select("ImageID", "obj_num", "total_counts",
+                    F.floor(F.col("total_counts") / F.col("obj_num")).cast("long").alias("avg_counts"), "rare_counts"))
+
+
 def stream_item_statistics(spark: SparkSession, deliveries: DataFrame, vocab: Vocabulary, blocked: BoundedLookup,
                            folder: str) -> DataFrame:
     """Keep per-image rarity statistics current.
 
     Each batch adds its class counts to the running counts and its positive rows to the label sets,
     then recomputes the statistics of every image that gained a row or carries a class whose count
-    changed, and upserts them. State is read from the logs of earlier batches only, so a replayed
-    batch recomputes exactly the same output.
+    changed, and upserts them. A batch reads the logs of earlier batches and what it wrote itself, so
+    a replayed batch recomputes exactly the same output.
     """
     counts_log, sets_log, stats_log = (f"{folder}/{n}" for n in ("counts_log", "sets_log", "stats_log"))
     input_log = f"{folder}/input_log"
@@ -114,9 +131,6 @@ def stream_item_statistics(spark: SparkSession, deliveries: DataFrame, vocab: Vo
         changed = (added.join(prev_counts, "label_code", "left")
                    .select("label_code", (F.coalesce("counts", F.lit(0)) + F.col("__add")).alias("counts")))
         write_batch(changed, counts_log, bid)
-        counts = (prev_counts.join(changed.withColumnRenamed("counts", "__new"), "label_code", "full_outer")
-                  .select("label_code", F.coalesce("__new", "counts").alias("counts")))
-
         prev_sets = latest(read_log(spark, sets_log, _schema("ImageID string, labels array<string>"), before=bid),
                            ["ImageID"])
         new_rows = _positives(batch, vocab, blocked).groupBy("ImageID").agg(F.collect_list("LabelName").alias("__new"))
@@ -124,22 +138,8 @@ def stream_item_statistics(spark: SparkSession, deliveries: DataFrame, vocab: Vo
                  .select("ImageID", F.array_sort(F.concat(F.coalesce("labels", F.array().cast("array<string>")),
                                                           F.col("__new"))).alias("labels")))
         write_batch(grown, sets_log, bid)
-        sets = (prev_sets.join(grown.withColumnRenamed("labels", "__new"), "ImageID", "full_outer")
-                .select("ImageID", F.coalesce("__new", "labels").alias("labels")))
-
-        entries = sets.select("ImageID", F.explode("labels").alias("label_code"))
-        by_class = (entries.join(vocab.hint(changed.select("label_code")), "label_code", "left_semi")
-                    .select("ImageID").distinct().withColumn("__c", F.lit(True)))
-        affected = (sets.select("ImageID").join(by_class, "ImageID", "left")
-                    .join(grown.select("ImageID", F.lit(True).alias("__g")), "ImageID", "left")
-                    .filter(F.col("__c").isNotNull() | F.col("__g").isNotNull()).select("ImageID"))
-        stats = (entries.join(affected, "ImageID", "left_semi").join(vocab.hint(counts), "label_code")
-                 .groupBy("ImageID").agg(F.count(F.lit(1)).cast("int").alias("obj_num"),
-                                         F.sum("counts").alias("total_counts"), F.min("counts").alias("rare_counts"))
-                 .select("ImageID", "obj_num", "total_counts",
-                         F.floor(F.col("total_counts") / F.col("obj_num")).cast("long").alias("avg_counts"),
-                         "rare_counts"))
-        write_batch(stats, stats_log, bid)
+        write_batch(changed_statistics(read_log(spark, sets_log, _schema("ImageID string, labels array<string>"), before=bid + 1),
+                                       read_log(spark, counts_log, _schema(COUNTS), before=bid + 1), vocab, bid), stats_log, bid)
 
     _run(deliveries.writeStream.foreachBatch(apply), f"{folder}/checkpoint")
     return latest(read_log(spark, stats_log, _schema(STATS)), ["ImageID"])

@@ -94,3 +94,18 @@ def test_days_are_utc_in_any_session_zone(spark):
             assert days == ["1970-01-03", "1970-01-04", "1969-12-31", None]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_statistics_of_a_batch_read_the_logs_once(spark, scratch):
+    """Only images that gained a row or carry a changed class are returned, from one scan of each log."""
+    from labelkit.operators.vocabulary import Vocabulary
+    from labelkit.streaming.deliveries import changed_statistics
+
+    vocab = Vocabulary(spark.createDataFrame([("x",), ("y",), ("z",)], "label_code string"))
+    spark.createDataFrame([("a", ["x"], 0), ("b", ["y", "z"], 0), ("c", ["z"], 0), ("a", ["x", "x"], 1)],
+                          "ImageID string, labels array<string>, batch_id long").write.parquet(f"{scratch}/sets")
+    spark.createDataFrame([("x", 1, 0), ("y", 5, 0), ("z", 7, 0), ("x", 2, 1), ("y", 6, 1)],
+                          "label_code string, counts long, batch_id long").write.parquet(f"{scratch}/counts")
+    got = changed_statistics(spark.read.parquet(f"{scratch}/sets"), spark.read.parquet(f"{scratch}/counts"), vocab, 1)
+    assert sorted(map(tuple, got.collect())) == [("a", 2, 4, 2, 2), ("b", 2, 13, 6, 6)]
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
