@@ -27,6 +27,7 @@ from labelkit.operators.common import prefix_positions
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _CACHED_WORDS = 1_000_000
 _RUN = 16 << 20  # bytes of text encoded together
+_WORDS = 4096  # words given to the tokenizer at once, as its results are far larger than their ids
 _loaded: dict[str, tuple] = {}
 
 
@@ -54,8 +55,10 @@ def encode(texts: pa.Array, tokenizer_file: str) -> tuple[np.ndarray, np.ndarray
         known.clear()
         known.update((w, c) for w, c in zip(different, codes) if c)
     new = [i for i, c in enumerate(codes) if c is None]
-    for i, code in zip(new, tokenizer.encode_batch_fast([different[i] for i in new], add_special_tokens=False)):
-        codes[i] = known[different[i]] = array("I", code.ids).tobytes()
+    for at in range(0, len(new), _WORDS):
+        some = new[at:at + _WORDS]
+        for i, code in zip(some, tokenizer.encode_batch_fast([different[i] for i in some], add_special_tokens=False)):
+            codes[i] = known[different[i]] = array("I", code.ids).tobytes()
     table = np.frombuffer(b"".join(codes), "<u4")
     size = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
     which = words.indices.to_numpy(zero_copy_only=False)
